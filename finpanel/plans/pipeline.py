@@ -1,0 +1,153 @@
+"""End-to-end ratio pipeline over a folder of input tables.
+
+    statements --link--> + pension + dividend rate + publication-month price
+        --dedupe--> firm-period base --blocks/lags/ratios--> firm ratios
+        --classify--> firm panel --aggregate--> industry panel
+
+Everything stays one lazy Spark plan until it is written; the only eager
+step is `datadate_bounds`, two scalars that prune the pension and dividend
+scans to the dates that can possibly join.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from finpanel.constants import (
+    DEFAULT_AGGREGATE,
+    DEFAULT_BEG_YR,
+    DEFAULT_END_YR,
+    DEFAULT_TAXONOMY_FILE,
+    RATIO_NAMES,
+)
+from finpanel.operators import linking, ratios, screens, taxonomy
+from finpanel.operators.aggregation import check_aggregate, industry_panel
+from finpanel.sources.tables import read_input
+
+_STATEMENT_READ = [
+    "gvkey", "datadate", "fyear", "indfmt", "datafmt", "popsrc", "consol", "curcd", "fic", "sich",
+    "act", "ajex", "ap", "at", "ceq", "che", "cogs", "csho", "dlc", "dltt", "dp", "dpc", "dvc",
+    "epspi", "epspx", "ib", "ibadj", "ibc", "idit", "invt", "lct", "lt", "ni", "oibdp", "pi",
+    "prcc_f", "pstk", "pstkl", "pstkrv", "rect", "sale", "seq", "txditc", "txpd", "xint", "xrd",
+]
+_PRICE_READ = [
+    "permno", "mthcaldt", "mthprc", "shrout", "mthcumfacpr", "siccd",
+    "sharetype", "securitytype", "securitysubtype", "usincflg", "issuertype",
+]
+
+
+@dataclass(frozen=True)
+class Screened:
+    """The screened inputs of one run."""
+
+    statements: DataFrame
+    links: DataFrame
+    pension: DataFrame
+    dividend_rates: DataFrame
+    prices: DataFrame
+
+
+def read_statements(spark: SparkSession, folder: str, beg_yr: int, end_yr: int) -> DataFrame:
+    return screens.standard_statements(read_input(spark, folder, "fundamentals", _STATEMENT_READ), beg_yr, end_yr)
+
+
+def read_prices(spark: SparkSession, folder: str, beg_yr: int, end_yr: int) -> DataFrame:
+    return screens.common_stock_prices(read_input(spark, folder, "security_month", _PRICE_READ), beg_yr, end_yr)
+
+
+def read_links(spark: SparkSession, folder: str) -> DataFrame:
+    return screens.primary_links(read_input(spark, folder, "link_history"))
+
+
+def read_pension(spark: SparkSession, folder: str) -> DataFrame:
+    return screens.pension_assets(read_input(spark, folder, "pension"))
+
+
+def read_dividend_rates(spark: SparkSession, folder: str, date_range=None) -> DataFrame:
+    dividends = read_input(spark, folder, "dividends", ["gvkey", "datadate", "curcddvm", "dvrate"])
+    if date_range is not None:
+        dividends = dividends.where(F.col("datadate").between(F.lit(date_range[0]), F.lit(date_range[1])))
+    return screens.usd_dividend_rates(dividends)
+
+
+def screened_inputs(spark: SparkSession, folder: str, beg_yr: int, end_yr: int,
+                    prune_dates: bool = True) -> Screened:
+    """Read and screen the five accounting and price inputs.
+
+    With `prune_dates`, the pension and dividend scans are limited to the
+    fiscal year-end range of the screened statements (a pushed-down range
+    filter), since they join on exact fiscal year-end dates.
+    """
+    statements = read_statements(spark, folder, beg_yr, end_yr)
+    bounds = linking.datadate_bounds(statements) if prune_dates else None
+    pension = read_pension(spark, folder)
+    if bounds is not None and bounds[0] is not None:
+        pension = pension.where(F.col("datadate").between(F.lit(bounds[0]), F.lit(bounds[1])))
+    return Screened(
+        statements=statements,
+        links=read_links(spark, folder),
+        pension=pension,
+        dividend_rates=read_dividend_rates(
+            spark, folder, bounds if bounds is not None and bounds[0] is not None else None
+        ),
+        prices=read_prices(spark, folder, beg_yr, end_yr),
+    )
+
+
+def build_firm_period_base(screened: Screened) -> DataFrame:
+    return linking.firm_period_base(
+        screened.statements, screened.links, screened.pension, screened.dividend_rates, screened.prices
+    )
+
+
+def taxonomy_lookup(spark: SparkSession, folder: str | None = None, file_name: str = DEFAULT_TAXONOMY_FILE,
+                    ranges: DataFrame | None = None) -> DataFrame:
+    """Code lookup of one taxonomy, from a ready range table or the folder's taxonomy lines."""
+    if ranges is None:
+        lines = read_input(spark, folder, "taxonomy_lines")
+        ranges = taxonomy.parse_ranges(lines).where(F.col("file_name") == F.lit(file_name))
+    return taxonomy.code_lookup(ranges)
+
+
+def classify(firm: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Zero codes to NULL (as doubles), pick the code, attach the industry."""
+    coded = firm.withColumns({
+        "sich": taxonomy.zero_code_to_null("sich"),
+        "siccd": taxonomy.zero_code_to_null("siccd"),
+    }).withColumn("_code", taxonomy.industry_code("sich", "siccd"))
+    return taxonomy.assign_industry(coded, lookup, "_code").drop("_code")
+
+
+def firm_panel_from_base(base: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Firm-period base -> firm panel (keys, codes, industry, 33 ratios)."""
+    computed = ratios.firm_ratios(base)
+    classified = classify(computed, lookup)
+    return classified.select(
+        "gvkey", F.col("lpermno").alias("permno"), "datadate", "fyear", "sich", "siccd",
+        "ff49", "ff49_abbr", "ff49_desc", *RATIO_NAMES,
+    )
+
+
+def firm_ratio_panel(spark: SparkSession, folder: str, beg_yr: int = DEFAULT_BEG_YR,
+                     end_yr: int = DEFAULT_END_YR, taxonomy_file: str = DEFAULT_TAXONOMY_FILE,
+                     ranges: DataFrame | None = None) -> DataFrame:
+    """Firm panel: one row per company and fiscal year-end, padding years included.
+
+    `ranges` (a parsed range table) replaces the folder's taxonomy when given.
+    """
+    base = build_firm_period_base(screened_inputs(spark, folder, beg_yr, end_yr))
+    lookup = taxonomy_lookup(spark, folder, taxonomy_file, ranges)
+    return firm_panel_from_base(base, lookup)
+
+
+def industry_ratio_panel(spark: SparkSession, folder: str, beg_yr: int = DEFAULT_BEG_YR,
+                         end_yr: int = DEFAULT_END_YR, aggregate: str = DEFAULT_AGGREGATE,
+                         taxonomy_file: str = DEFAULT_TAXONOMY_FILE,
+                         ranges: DataFrame | None = None) -> DataFrame:
+    """Industry-year panel of means or exact medians; the aggregate is checked first."""
+    check_aggregate(aggregate)
+    firm = firm_ratio_panel(spark, folder, beg_yr, end_yr, taxonomy_file, ranges)
+    return industry_panel(firm, beg_yr, end_yr, aggregate)
