@@ -7,8 +7,9 @@ every task committed, so a reader treats a folder without it as absent, and
 a rerun after a stop rewrites a complete copy.
 
 Default output folders live under the shared folder that the cluster names
-in `spark.checkpoint.dir` (or `finpanel.output.dir` when set), never in a
-machine-local temporary folder.
+in `spark.checkpoint.dir` (or `finpanel.output.dir` when set; failing both,
+the session's managed-table location), never in a machine-local temporary
+folder.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
             "spark.checkpoint.dir", None
         )
+    if not root:
+        # The session's managed-table location, shared by all executors on a cluster.
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("no shared output folder: set spark.checkpoint.dir or finpanel.output.dir")
     return root.rstrip("/")
