@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.constants import STATEMENT_ITEMS
-from finpanel.functions.dates import month_key, publication_date
+from finpanel.functions.dates import publication_date
 
 # Output columns of the firm-period base, in order.
 BASE_COLUMNS = [
@@ -58,18 +58,22 @@ def attach_price_by_month(base: DataFrame, prices: DataFrame) -> DataFrame:
     """Left-join each row to the price rows of its security in public_date's month.
 
     Not an as-of join: a month without a price row gives NULL price columns.
-    NULL security keys never match.
+    NULL security keys never match: such rows carry the flag `_nokey` and a
+    spread-out stand-in key, so they neither match (prices always have
+    `_nokey` false) nor gather in one shuffle partition.
     """
     price_cols = ["mthcaldt", "mthprc", "shrout", "mthcumfacpr", "siccd"]
-    keyed_prices = prices.select(
-        F.col("permno").alias("lpermno"), month_key("mthcaldt").alias("_pub_month"), *price_cols
+    keyed_prices = prices.selectExpr(
+        "permno AS _k", "false AS _nokey", "trunc(mthcaldt, 'month') AS _pub_month", *price_cols
+    )
+    keyed = base.withColumns({
+        "_nokey": F.expr("lpermno IS NULL"),
+        "_k": F.expr("coalesce(lpermno, xxhash64(gvkey, datadate))"),
+        "_pub_month": F.expr("trunc(public_date, 'month')"),
+    })
+    return keyed.join(keyed_prices, on=["_k", "_nokey", "_pub_month"], how="left").drop(
+        "_k", "_nokey", "_pub_month"
     )
-    linked = base.where(F.col("lpermno").isNotNull()).withColumn("_pub_month", month_key("public_date"))
-    priced = linked.join(keyed_prices, on=["lpermno", "_pub_month"], how="left").drop("_pub_month")
-    unlinked = base.where(F.col("lpermno").isNull())
-    for c in price_cols:
-        unlinked = unlinked.withColumn(c, F.lit(None).cast(prices.schema[c].dataType))
-    return priced.unionByName(unlinked)
 
 
 def firm_period_candidates(statements: DataFrame, links: DataFrame, pension: DataFrame,
@@ -97,16 +101,16 @@ def ordered_first(candidates: DataFrame, keys: list[str], order: list[str],
     """
     fields = []
     for c in order:
-        fields.append(F.col(c).isNull().alias(f"n__{c}"))
-        fields.append(F.col(c).alias(f"v__{c}"))
+        fields.append(f"`{c}` IS NULL AS `n__{c}`")
+        fields.append(f"`{c}` AS `v__{c}`")
     for c in payload:
         if c not in order:
-            fields.append(F.col(c).alias(f"v__{c}"))
-    best = candidates.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
-    out = [F.col(k) for k in keys] + [
-        F.col(f"_best.v__{c}").alias(c) for c in list(dict.fromkeys(order + payload)) if c not in keys
+            fields.append(f"`{c}` AS `v__{c}`")
+    best = candidates.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(fields)}))").alias("_best"))
+    out = [f"`{k}`" for k in keys] + [
+        f"_best.`v__{c}` AS `{c}`" for c in list(dict.fromkeys(order + payload)) if c not in keys
     ]
-    return best.select(*out)
+    return best.selectExpr(*out)
 
 
 def dedupe_firm_periods(candidates: DataFrame) -> DataFrame:

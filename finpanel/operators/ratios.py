@@ -1,9 +1,9 @@
 """Building blocks and the 33 firm ratios.
 
-Each ratio is a Spark Column expression over the firm-period base.  The
-expressions are projected in layers (building blocks, then lags, then
-averages, then ratios) so that nested IEEE divisions refer to named
-columns instead of repeating their operands.
+Each ratio is a Spark SQL expression over the firm-period base, listed in
+`RATIO_SQL` by family.  The expressions are projected in layers (building
+blocks, then lags, then averages, then ratios) so that nested IEEE
+divisions refer to named columns instead of repeating their operands.
 
 Lags use one window per company ordered by fiscal year-end.  The base has
 one row per (company, fiscal year-end) and fiscal year-ends are month ends,
@@ -13,58 +13,47 @@ history: the partition size is bounded no matter how large the input grows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.constants import GAP_MASKED_RATIOS, RATIO_FAMILIES, RATIO_NAMES
-from finpanel.functions.arithmetic import null_skipping_sum, ratio_divide
-
-div = ratio_divide
-c = F.col
+from finpanel.functions.arithmetic import null_skipping_sum_sql
+from finpanel.functions.arithmetic import ratio_divide_sql as div
 
 # Balances averaged over two consecutive reports.
 AVERAGED_BALANCES = ["at", "sale", "bv", "invt", "rect", "ap", "che", "nwc"]
 
-
-def company_window() -> Window:
-    return Window.partitionBy("gvkey").orderBy("datadate")
-
-
 # ---------------------------------------------------------------- building blocks
 
-def shareholders_equity() -> Column:
-    """seq, else ceq + pstk when both exist, else at - lt."""
-    return F.coalesce(c("seq"), c("ceq") + c("pstk"), c("at") - c("lt"))
-
-
-def preferred_stock() -> Column:
-    """First available preferred-stock value: redemption, liquidating, carrying."""
-    return F.coalesce(c("pstkrv"), c("pstkl"), c("pstk"))
-
-
-def equity_less_preferred(se: Column, pref: Column) -> Column:
-    """se - preferred, a missing se counting as 0; NULL when there is no preferred value."""
-    return F.when(pref.isNotNull(), null_skipping_sum(se, -pref))
+# Shareholders' equity: seq, else ceq + pstk when both exist, else at - lt.
+SHAREHOLDERS_EQUITY_SQL = "coalesce(`seq`, `ceq` + `pstk`, `at` - `lt`)"
+# First available preferred-stock value: redemption, liquidating, carrying.
+PREFERRED_STOCK_SQL = "coalesce(`pstkrv`, `pstkl`, `pstk`)"
+# Equity less preferred: se - preferred (a missing se counts as 0); NULL without a preferred value.
+EQUITY_LESS_PREFERRED_SQL = f"CASE WHEN `_pref` IS NOT NULL THEN {null_skipping_sum_sql('se', '-`_pref`')} END"
+# Book equity: bv_raw + deferred taxes - pension assets over available terms; negative -> NULL.
+_BV_SUM = null_skipping_sum_sql("bv_raw", "txditc", "-`prba`")
+BOOK_EQUITY_SQL = f"CASE WHEN {_BV_SUM} >= 0 THEN {_BV_SUM} END"
+
+BLOCK_SQL = {
+    "se": SHAREHOLDERS_EQUITY_SQL,
+    "nwc": "`act` - `lct`",
+    "adjprc": div("abs(`mthprc`)", "mthcumfacpr"),
+    "mcap": "(`mthprc` * `shrout`) / 1000.0D",
+    "mcap_fye": "CASE WHEN `prcc_f` > 0 THEN `prcc_f` * `csho` END",
+}
 
 
-def book_equity(bv_raw: Column) -> Column:
-    """bv_raw + deferred taxes - pension assets over available terms; negative -> NULL."""
-    v = null_skipping_sum(bv_raw, c("txditc"), -c("prba"))
-    return F.when(v >= 0, v)
+def company_window() -> Window:
+    return Window.partitionBy("gvkey").orderBy("datadate")
 
 
 def with_building_blocks(base: DataFrame) -> DataFrame:
-    """Add se, bv_raw, bv, nwc, adjprc, mcap and mcap_fye to the firm-period base."""
-    step = base.withColumns({
-        "se": shareholders_equity(),
-        "_pref": preferred_stock(),
-        "nwc": c("act") - c("lct"),
-        "adjprc": div(F.abs(c("mthprc")), c("mthcumfacpr")),
-        "mcap": (c("mthprc") * c("shrout")) / F.lit(1000.0),
-        "mcap_fye": F.when(c("prcc_f") > 0, c("prcc_f") * c("csho")),
-    })
-    step = step.withColumn("bv_raw", equity_less_preferred(c("se"), c("_pref"))).drop("_pref")
-    return step.withColumn("bv", book_equity(c("bv_raw")))
+    """Add se, nwc, adjprc, mcap, mcap_fye, bv_raw and bv to the firm-period base."""
+    step = base.withColumns({name: F.expr(sql) for name, sql in BLOCK_SQL.items()}
+                            | {"_pref": F.expr(PREFERRED_STOCK_SQL)})
+    step = step.withColumn("bv_raw", F.expr(EQUITY_LESS_PREFERRED_SQL)).drop("_pref")
+    return step.withColumn("bv", F.expr(BOOK_EQUITY_SQL))
 
 
 # ---------------------------------------------------------------- lags
@@ -81,102 +70,77 @@ def with_lags(blocks: DataFrame) -> DataFrame:
         | {f"prev_{b}": F.lag(b).over(w) for b in AVERAGED_BALANCES}
     )
     return lagged.withColumns(
-        {"gap": c("fyear") - c("prev_fyear"),
-         "oper_cf": c("oibdp") - c("txpd") - (c("nwc") - c("prev_nwc"))}
-        | {f"avg_{b}": (c(b) + c(f"prev_{b}")) / F.lit(2.0) for b in AVERAGED_BALANCES}
+        {"gap": F.expr("`fyear` - `prev_fyear`"),
+         "oper_cf": F.expr("`oibdp` - `txpd` - (`nwc` - `prev_nwc`)")}
+        | {f"avg_{b}": F.expr(f"(`{b}` + `prev_{b}`) / 2.0D") for b in AVERAGED_BALANCES}
     )
 
 
 # ---------------------------------------------------------------- ratios
 
-def valuation_ratios() -> dict[str, Column]:
-    return {
-        "eps_exi": div(c("epspx"), c("ajex")),
-        "eps_inci": div(c("epspi"), c("ajex")),
-        "mcap": c("mcap"),
-        "ep": div(c("eps_exi"), c("adjprc")),
-        "pe": div(c("adjprc"), c("eps_exi")),
-        "ps": div(c("mcap"), c("sale")),
-        "bm": F.when(c("mcap_fye") != 0, div(c("bv"), c("mcap_fye"))),
-        "dvy": div(c("dvrate"), c("adjprc")),
-        "dpr": div(c("dvc"), c("ibadj")),
-    }
-
-
-def profitability_ratios() -> dict[str, Column]:
-    return {
-        "gpm": div(c("sale") - c("cogs"), c("sale")),
-        "opmad": div(c("oibdp") - c("dp"), c("sale")),
-        "ptpm": div(c("pretax_inc"), c("sale")),
-        "npm": div(c("ib"), c("sale")),
-        "cfm": div(c("ibc") + c("dpc"), c("sale")),
-        "roe": div(c("ni"), c("avg_bv")),
-        "roa": div(c("ni") + c("xint"), c("avg_at")),
-        "ros": div(c("ni"), c("avg_sale")),
-    }
-
-
-def activity_ratios() -> dict[str, Column]:
-    return {
-        "rect_turn": div(c("sale"), c("avg_rect")),
-        "pay_turn": div(c("sale"), c("avg_ap")),
-        "inv_turn": div(c("sale"), c("avg_invt")),
-        "nwc_turn": div(c("sale"), c("avg_nwc")),
-        "at_turn": div(c("sale"), c("avg_at")),
-        "cash_turn": div(c("sale"), c("avg_che")),
-    }
-
-
-def leverage_ratios() -> dict[str, Column]:
-    return {
-        "der": div(c("dltt"), c("mcap")),
-        "der1": div(c("dltt") + c("dlc"), c("mcap")),
-        "der2": div(c("dltt"), c("bv")),
-        "der3": div(c("dltt"), c("nwc")),
+RATIO_SQL = {
+    "valuation": {
+        "eps_exi": div("epspx", "ajex"),
+        "eps_inci": div("epspi", "ajex"),
+        "mcap": "`mcap`",
+        "ep": div("eps_exi", "adjprc"),
+        "pe": div("adjprc", "eps_exi"),
+        "ps": div("mcap", "sale"),
+        "bm": f"CASE WHEN `mcap_fye` != 0 THEN {div('bv', 'mcap_fye')} END",
+        "dvy": div("dvrate", "adjprc"),
+        "dpr": div("dvc", "ibadj"),
+    },
+    "profitability": {
+        "gpm": div("`sale` - `cogs`", "sale"),
+        "opmad": div("`oibdp` - `dp`", "sale"),
+        "ptpm": div("pretax_inc", "sale"),
+        "npm": div("ib", "sale"),
+        "cfm": div("`ibc` + `dpc`", "sale"),
+        "roe": div("ni", "avg_bv"),
+        "roa": div("`ni` + `xint`", "avg_at"),
+        "ros": div("ni", "avg_sale"),
+    },
+    "activity": {
+        "rect_turn": div("sale", "avg_rect"),
+        "pay_turn": div("sale", "avg_ap"),
+        "inv_turn": div("sale", "avg_invt"),
+        "nwc_turn": div("sale", "avg_nwc"),
+        "at_turn": div("sale", "avg_at"),
+        "cash_turn": div("sale", "avg_che"),
+    },
+    "leverage": {
+        "der": div("dltt", "mcap"),
+        "der1": div("`dltt` + `dlc`", "mcap"),
+        "der2": div("dltt", "bv"),
+        "der3": div("dltt", "nwc"),
         # Uses the unmasked operating cash flow: set across gaps, NULL on a first row.
-        "intcov": div(c("xint") - c("idit"), c("oper_cf")),
-        "rds": div(c("xrd"), c("sale")),
-    }
-
-
-def liquidity_ratios() -> dict[str, Column]:
-    return {
-        "curr_ratio": div(c("act"), c("lct")),
-        "quick_ratio": div(c("act") - c("invt"), c("lct")),
-        "cashr": div(c("che"), c("lct")),
-        "invtonwc": div(c("invt"), c("nwc")),
-    }
-
-
-RATIO_BUILDERS = {
-    "valuation": valuation_ratios,
-    "profitability": profitability_ratios,
-    "activity": activity_ratios,
-    "leverage": leverage_ratios,
-    "liquidity": liquidity_ratios,
+        "intcov": div("`xint` - `idit`", "oper_cf"),
+        "rds": div("xrd", "sale"),
+    },
+    "liquidity": {
+        "curr_ratio": div("act", "lct"),
+        "quick_ratio": div("`act` - `invt`", "lct"),
+        "cashr": div("che", "lct"),
+        "invtonwc": div("invt", "nwc"),
+    },
 }
 
 
-def gap_mask(expr: Column) -> Column:
-    """NULL unless the previous report is exactly one fiscal year earlier."""
-    return F.when(c("gap") == 1, expr)
+def ratio_sql(name: str) -> str:
+    """SQL of one ratio, with the consecutive-year mask where it applies."""
+    for family in RATIO_SQL.values():
+        if name in family:
+            expr = family[name]
+            return f"CASE WHEN `gap` = 1 THEN {expr} END" if name in GAP_MASKED_RATIOS else expr
+    raise KeyError(name)
 
 
 def with_ratios(lagged: DataFrame, families=None) -> DataFrame:
     """Add the ratio columns of the given families (default: all 33)."""
     families = list(RATIO_FAMILIES) if families is None else list(families)
-    step = lagged
-    if "valuation" in families or "profitability" in families:
-        step = step.withColumns({
-            "eps_exi": div(c("epspx"), c("ajex")),
-        })
-    exprs: dict[str, Column] = {}
-    for fam in families:
-        for name, expr in RATIO_BUILDERS[fam]().items():
-            if name in ("mcap", "eps_exi"):
-                continue
-            exprs[name] = gap_mask(expr) if name in GAP_MASKED_RATIOS else expr
-    return step.withColumns(exprs)
+    step = lagged.withColumn("eps_exi", F.expr(RATIO_SQL["valuation"]["eps_exi"]))
+    names = [n for fam in families for n in RATIO_FAMILIES[fam] if n not in ("eps_exi", "mcap")]
+    return step.withColumns({n: F.expr(ratio_sql(n)) for n in names})
 
 
 def firm_ratios(base: DataFrame) -> DataFrame:
@@ -186,14 +150,12 @@ def firm_ratios(base: DataFrame) -> DataFrame:
 
 __all__ = [
     "AVERAGED_BALANCES",
-    "RATIO_BUILDERS",
+    "BLOCK_SQL",
     "RATIO_NAMES",
-    "book_equity",
+    "RATIO_SQL",
     "company_window",
-    "equity_less_preferred",
     "firm_ratios",
-    "preferred_stock",
-    "shareholders_equity",
+    "ratio_sql",
     "with_building_blocks",
     "with_lags",
     "with_ratios",

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finpanel.sources.schemas import INPUT_SCHEMAS
@@ -40,14 +39,14 @@ def conform(df: DataFrame, schema: T.StructType, columns: Iterable[str] | None =
     missing = [c for c in wanted if c not in actual]
     if missing:
         raise MissingColumnError(f"{source}: missing declared column(s) {missing}")
-    out = []
+    exprs = []
     for name in wanted:
         dtype = declared.get(name, actual[name])
-        col = F.col(name) if actual[name] == dtype else F.col(name).cast(dtype)
+        col = f"`{name}`" if actual[name] == dtype else f"CAST(`{name}` AS {dtype.simpleString()})"
         if isinstance(dtype, T.DoubleType):
-            col = F.nanvl(col, F.lit(None).cast("double"))
-        out.append(col.alias(name))
-    return df.select(*out)
+            col = f"nanvl({col}, CAST(NULL AS DOUBLE))"
+        exprs.append(f"{col} AS `{name}`")
+    return df.selectExpr(*exprs)
 
 
 def read_table(spark: SparkSession, path: str, name: str,
