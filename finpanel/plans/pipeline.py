@@ -66,34 +66,45 @@ def read_pension(spark: SparkSession, folder: str) -> DataFrame:
     return screens.pension_assets(read_input(spark, folder, "pension"))
 
 
-def read_dividend_rates(spark: SparkSession, folder: str, date_range=None) -> DataFrame:
+def read_dividend_rates(spark: SparkSession, folder: str) -> DataFrame:
     dividends = read_input(spark, folder, "dividends", ["gvkey", "datadate", "curcddvm", "dvrate"])
-    if date_range is not None:
-        dividends = dividends.where(F.col("datadate").between(F.lit(date_range[0]), F.lit(date_range[1])))
     return screens.usd_dividend_rates(dividends)
 
 
-def screened_inputs(spark: SparkSession, folder: str, beg_yr: int, end_yr: int,
-                    prune_dates: bool = True) -> Screened:
-    """Read and screen the five accounting and price inputs.
+def screen_tables(fundamentals: DataFrame, security_month: DataFrame, link_history: DataFrame,
+                  pension: DataFrame, dividends: DataFrame, beg_yr: int, end_yr: int,
+                  prune_dates: bool = True) -> Screened:
+    """Screen the five accounting and price inputs (already read with declared schemas).
 
-    With `prune_dates`, the pension and dividend scans are limited to the
-    fiscal year-end range of the screened statements (a pushed-down range
-    filter), since they join on exact fiscal year-end dates.
+    With `prune_dates`, the pension and dividend rows are limited to the
+    fiscal year-end range of the screened statements, since they join on
+    exact fiscal year-end dates; on Parquet the range reaches the scan.
     """
-    statements = read_statements(spark, folder, beg_yr, end_yr)
+    statements = screens.standard_statements(fundamentals, beg_yr, end_yr)
     bounds = linking.datadate_bounds(statements) if prune_dates else None
-    pension = read_pension(spark, folder)
     if bounds is not None and bounds[0] is not None:
-        pension = pension.where(F.col("datadate").between(F.lit(bounds[0]), F.lit(bounds[1])))
+        in_range = F.col("datadate").between(F.lit(bounds[0]), F.lit(bounds[1]))
+        pension = pension.where(in_range)
+        dividends = dividends.where(in_range)
     return Screened(
         statements=statements,
-        links=read_links(spark, folder),
-        pension=pension,
-        dividend_rates=read_dividend_rates(
-            spark, folder, bounds if bounds is not None and bounds[0] is not None else None
-        ),
-        prices=read_prices(spark, folder, beg_yr, end_yr),
+        links=screens.primary_links(link_history),
+        pension=screens.pension_assets(pension),
+        dividend_rates=screens.usd_dividend_rates(dividends),
+        prices=screens.common_stock_prices(security_month, beg_yr, end_yr),
+    )
+
+
+def screened_inputs(spark: SparkSession, folder: str, beg_yr: int, end_yr: int,
+                    prune_dates: bool = True) -> Screened:
+    """Read the five inputs from a folder of Parquet tables and screen them."""
+    return screen_tables(
+        read_input(spark, folder, "fundamentals", _STATEMENT_READ),
+        read_input(spark, folder, "security_month", _PRICE_READ),
+        read_input(spark, folder, "link_history"),
+        read_input(spark, folder, "pension"),
+        read_input(spark, folder, "dividends", ["gvkey", "datadate", "curcddvm", "dvrate"]),
+        beg_yr, end_yr, prune_dates,
     )
 
 
@@ -131,6 +142,11 @@ def firm_panel_from_base(base: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def firm_panel_from_tables(screened: Screened, ranges: DataFrame) -> DataFrame:
+    """Firm panel from screened inputs and a parsed range table of one taxonomy."""
+    return firm_panel_from_base(build_firm_period_base(screened), taxonomy.code_lookup(ranges))
+
+
 def firm_ratio_panel(spark: SparkSession, folder: str, beg_yr: int = DEFAULT_BEG_YR,
                      end_yr: int = DEFAULT_END_YR, taxonomy_file: str = DEFAULT_TAXONOMY_FILE,
                      ranges: DataFrame | None = None) -> DataFrame:
