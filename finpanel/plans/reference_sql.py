@@ -373,3 +373,12 @@ LEVERAGE_RATIOS_SQL = _ratio_family_sql(["der", "der1", "der2", "der3", "intcov"
 LIQUIDITY_RATIOS_SQL = _ratio_family_sql(["curr_ratio", "quick_ratio", "cashr", "invtonwc"])
 
 _ = PUBLISHED_OVERLAP_RATIOS
+
+# Streaming ingests: the final table over every landed row.
+PRICE_STREAM_INGEST_SQL = "WITH" + _PRICES_CTE + "\nSELECT DISTINCT * FROM prices"
+DIVIDEND_RATE_STREAM_SQL = USD_DIVIDEND_RATES_SQL
+PUBLISHED_RATIO_STREAM_INGEST_SQL = (
+    "SELECT DISTINCT CAST(permno AS BIGINT) AS permno, public_date, "
+    + ", ".join(f"{_nn(c)} AS {c}" for c in ["bm", "gpm", "ptpm", "npm", "cfm", "curr_ratio", "quick_ratio", "ps"])
+    + " FROM published_ratios"
+)

@@ -35,6 +35,11 @@ SECURITY_MONTH = _struct(
      ("issuertype", _S)]
 )
 
+# Screened common-stock price rows (the columns the method keeps).
+PRICE_TABLE = _struct(
+    [("permno", _L), ("mthcaldt", _DT), ("mthprc", _D), ("shrout", _D), ("mthcumfacpr", _D), ("siccd", _I)]
+)
+
 LINK_HISTORY = _struct(
     [("gvkey", _S), ("lpermno", _L), ("linktype", _S), ("linkprim", _S),
      ("linkdt", _DT), ("linkenddt", _DT)]

@@ -26,12 +26,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def conform(df: DataFrame, schema: T.StructType, columns: Iterable[str] | None = None,
-            source: str = "input") -> DataFrame:
+            source: str = "input", keep: Iterable[str] = ()) -> DataFrame:
     """Select `columns` of `df` in declared order, cast to the declared types.
 
     Casts are added only where the physical type differs, so filters on
     unchanged columns still push down to the scan.  NaN in double columns
-    becomes NULL.
+    becomes NULL.  Columns named in `keep` follow unchanged.
     """
     wanted = list(columns) if columns is not None else schema.fieldNames()
     declared = {f.name: f.dataType for f in schema.fields}
@@ -46,7 +46,7 @@ def conform(df: DataFrame, schema: T.StructType, columns: Iterable[str] | None =
         if isinstance(dtype, T.DoubleType):
             col = f"nanvl({col}, CAST(NULL AS DOUBLE))"
         exprs.append(f"{col} AS `{name}`")
-    return df.selectExpr(*exprs)
+    return df.selectExpr(*exprs, *[f"`{k}`" for k in keep])
 
 
 def read_table(spark: SparkSession, path: str, name: str,

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from finpanel.plans import jobs
+from finpanel.plans import jobs, stream_jobs
 from finpanel.plans import reference_sql as ref
 
 TABLES = ["fundamentals", "security_month", "link_history", "pension", "dividends", "taxonomy_lines",
@@ -41,6 +41,10 @@ CASES = {
     "custom_taxonomy_firm_panel": (jobs.custom_taxonomy_firm_panel, ref.CUSTOM_TAXONOMY_FIRM_PANEL_SQL),
     "custom_taxonomy_industry_panel": (jobs.custom_taxonomy_industry_panel, ref.CUSTOM_TAXONOMY_INDUSTRY_PANEL_SQL),
     "saved_panel_reload": (jobs.saved_panel_reload, ref.FIRM_RATIO_PANEL_SQL),
+    "price_stream_ingest": (stream_jobs.price_stream_ingest, ref.PRICE_STREAM_INGEST_SQL),
+    "published_ratio_stream_ingest": (stream_jobs.published_ratio_stream_ingest,
+                                      ref.PUBLISHED_RATIO_STREAM_INGEST_SQL),
+    "dividend_rate_stream": (stream_jobs.dividend_rate_stream, ref.DIVIDEND_RATE_STREAM_SQL),
 }
 
 
