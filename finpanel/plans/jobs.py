@@ -173,7 +173,7 @@ def _firm(spark: SparkSession, folder: str, taxonomy_file: str = DEFAULT_TAXONOM
 
 def firm_ratio_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Build the firm panel, save it partitioned by fyear, return the saved rows."""
-    out = store.default_output_dir(spark, "firm_ratio_panel") + "/firm_panel"
+    out = store.new_run_dir(spark, "firm_ratio_panel") + "/firm_panel"
     store.write_firm_panel(_firm(spark, folder), out)
     return store.read_firm_panel(spark, out).orderBy("gvkey", "datadate")
 
@@ -181,7 +181,7 @@ def firm_ratio_panel(spark: SparkSession, folder: str) -> DataFrame:
 def _industry_job(spark: SparkSession, folder: str, name: str, aggregate: str,
                   taxonomy_file: str = DEFAULT_TAXONOMY_FILE) -> DataFrame:
     aggregation.check_aggregate(aggregate)
-    out = store.default_output_dir(spark, name) + "/industry_panel"
+    out = store.new_run_dir(spark, name) + "/industry_panel"
     panel = aggregation.industry_panel(_firm(spark, folder, taxonomy_file), BEG, END, aggregate)
     store.write_industry_panel(panel, out)
     return store.read_industry_panel(spark, out).orderBy("fyear", "ff49")
@@ -200,7 +200,7 @@ def custom_taxonomy_firm_panel(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_input(spark, folder, "taxonomy_lines")
     ranges = taxonomy.parse_ranges(lines).where(F.col("file_name") == ALTERNATE_TAXONOMY_FILE)
     panel = pipeline.firm_ratio_panel(spark, folder, BEG, END, ranges=ranges)
-    out = store.default_output_dir(spark, "custom_taxonomy_firm_panel") + "/firm_panel"
+    out = store.new_run_dir(spark, "custom_taxonomy_firm_panel") + "/firm_panel"
     store.write_firm_panel(panel, out)
     return store.read_firm_panel(spark, out).orderBy("gvkey", "datadate")
 
@@ -209,7 +209,7 @@ def custom_taxonomy_industry_panel(spark: SparkSession, folder: str) -> DataFram
     """Both panels under the alternate taxonomy (mean aggregate); returns the industry panel."""
     lines = read_input(spark, folder, "taxonomy_lines")
     ranges = taxonomy.parse_ranges(lines).where(F.col("file_name") == ALTERNATE_TAXONOMY_FILE)
-    out = store.default_output_dir(spark, "custom_taxonomy_industry_panel")
+    out = store.new_run_dir(spark, "custom_taxonomy_industry_panel")
     firm = pipeline.firm_ratio_panel(spark, folder, BEG, END, ranges=ranges)
     store.write_firm_panel(firm, out + "/firm_panel")
     saved_firm = store.read_firm_panel(spark, out + "/firm_panel")
@@ -223,6 +223,7 @@ def build_and_save_panels(spark: SparkSession, folder: str, out_dir: str,
 
     The firm panel is written first; the industry panel is aggregated from
     the written firm panel, so the firm plan runs once and lineage is cut.
+    `out_dir` must not hold earlier panels: nothing is overwritten.
     """
     aggregation.check_aggregate(aggregate)
     firm_path, ind_path = out_dir.rstrip("/") + "/firm_panel", out_dir.rstrip("/") + "/industry_panel"
@@ -233,13 +234,13 @@ def build_and_save_panels(spark: SparkSession, folder: str, out_dir: str,
 
 
 def panel_build_run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    out = store.default_output_dir(spark, "panel_build_run_summary")
+    out = store.new_run_dir(spark, "panel_build_run_summary")
     firm_path, ind_path = build_and_save_panels(spark, folder, out)
     return comparison.run_summary(store.read_firm_panel(spark, firm_path), store.read_industry_panel(spark, ind_path))
 
 
 def _saved_panels(spark: SparkSession, name: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    out = store.default_output_dir(spark, name)
+    out = store.new_run_dir(spark, name)
     firm_path, ind_path = build_and_save_panels(spark, folder, out)
     return store.read_firm_panel(spark, firm_path), store.read_industry_panel(spark, ind_path)
 
@@ -256,7 +257,7 @@ def ratio_profile_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_panel_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Save the firm panel, then reload it from a separate session with its declared schema."""
-    out = store.default_output_dir(spark, "saved_panel_reload") + "/firm_panel"
+    out = store.new_run_dir(spark, "saved_panel_reload") + "/firm_panel"
     store.write_firm_panel(_firm(spark, folder), out)
     return store.read_firm_panel(spark.newSession(), out).orderBy("gvkey", "datadate")
 

@@ -27,13 +27,13 @@ from finpanel.operators import linking, ratios, screens, taxonomy
 from finpanel.operators.aggregation import check_aggregate, industry_panel
 from finpanel.sources.tables import read_input
 
-_STATEMENT_READ = [
+STATEMENT_READ_COLUMNS = [
     "gvkey", "datadate", "fyear", "indfmt", "datafmt", "popsrc", "consol", "curcd", "fic", "sich",
     "act", "ajex", "ap", "at", "ceq", "che", "cogs", "csho", "dlc", "dltt", "dp", "dpc", "dvc",
     "epspi", "epspx", "ib", "ibadj", "ibc", "idit", "invt", "lct", "lt", "ni", "oibdp", "pi",
     "prcc_f", "pstk", "pstkl", "pstkrv", "rect", "sale", "seq", "txditc", "txpd", "xint", "xrd",
 ]
-_PRICE_READ = [
+PRICE_READ_COLUMNS = [
     "permno", "mthcaldt", "mthprc", "shrout", "mthcumfacpr", "siccd",
     "sharetype", "securitytype", "securitysubtype", "usincflg", "issuertype",
 ]
@@ -51,11 +51,11 @@ class Screened:
 
 
 def read_statements(spark: SparkSession, folder: str, beg_yr: int, end_yr: int) -> DataFrame:
-    return screens.standard_statements(read_input(spark, folder, "fundamentals", _STATEMENT_READ), beg_yr, end_yr)
+    return screens.standard_statements(read_input(spark, folder, "fundamentals", STATEMENT_READ_COLUMNS), beg_yr, end_yr)
 
 
 def read_prices(spark: SparkSession, folder: str, beg_yr: int, end_yr: int) -> DataFrame:
-    return screens.common_stock_prices(read_input(spark, folder, "security_month", _PRICE_READ), beg_yr, end_yr)
+    return screens.common_stock_prices(read_input(spark, folder, "security_month", PRICE_READ_COLUMNS), beg_yr, end_yr)
 
 
 def read_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +99,8 @@ def screened_inputs(spark: SparkSession, folder: str, beg_yr: int, end_yr: int,
                     prune_dates: bool = True) -> Screened:
     """Read the five inputs from a folder of Parquet tables and screen them."""
     return screen_tables(
-        read_input(spark, folder, "fundamentals", _STATEMENT_READ),
-        read_input(spark, folder, "security_month", _PRICE_READ),
+        read_input(spark, folder, "fundamentals", STATEMENT_READ_COLUMNS),
+        read_input(spark, folder, "security_month", PRICE_READ_COLUMNS),
         read_input(spark, folder, "link_history"),
         read_input(spark, folder, "pension"),
         read_input(spark, folder, "dividends", ["gvkey", "datadate", "curcddvm", "dvrate"]),

@@ -1,10 +1,11 @@
 """Saving and reloading the panels.
 
 Panels are Parquet tables.  The firm panel is partitioned by fiscal year so
-that readers of a year range prune whole folders.  A write replaces any
-earlier output; Spark's commit protocol only publishes `_SUCCESS` after
-every task committed, so a reader treats a folder without it as absent, and
-a rerun after a stop rewrites a complete copy.
+that readers of a year range prune whole folders.  A write never replaces
+or deletes anything: it fails if the target exists, and named jobs write
+each run into a new run folder.  Spark's commit protocol only publishes
+`_SUCCESS` after every task committed, so a reader treats a folder without
+it as absent, and a rerun after a stop writes a complete copy elsewhere.
 
 Default output folders live under the shared folder that the cluster names
 in `spark.checkpoint.dir` (or `finpanel.output.dir` when set; failing both,
@@ -14,6 +15,9 @@ folder.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +51,12 @@ def default_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/finpanel/{name}"
 
 
+def new_run_dir(spark: SparkSession, name: str) -> str:
+    """A folder no earlier run used, for one run of a named job."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{default_output_dir(spark, name)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -65,13 +75,13 @@ def require_complete(spark: SparkSession, path: str, what: str) -> None:
 
 
 def write_firm_panel(panel: DataFrame, path: str) -> None:
-    """Write the firm panel partitioned by fyear, replacing earlier output."""
-    panel.write.mode("overwrite").partitionBy("fyear").parquet(path)
+    """Write the firm panel partitioned by fyear to a new folder."""
+    panel.write.mode("errorifexists").partitionBy("fyear").parquet(path)
 
 
 def write_industry_panel(panel: DataFrame, path: str) -> None:
-    """Write the industry panel, replacing earlier output."""
-    panel.write.mode("overwrite").parquet(path)
+    """Write the industry panel to a new folder."""
+    panel.write.mode("errorifexists").parquet(path)
 
 
 def _read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

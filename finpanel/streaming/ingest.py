@@ -18,13 +18,11 @@ that a restart resumes from the last committed micro-batch.
                        version per company, date and reporting format
                        (`current_statements`).
 
-Replay safety.  Every micro-batch writes only into folders named by its own
-batch id, with dynamic partition overwrite, so a batch replayed after a
-failure replaces exactly what its first attempt wrote: no row is lost or
-doubled.  The deduplicating ingests keep no state store: the table itself is
-the state.  A batch drops the rows already present in earlier batches of the
-months it touches (the month filter prunes the table's folders), so state
-never grows apart from the data and a late exact repeat is still caught.
+Replay safety.  The deduplicating ingests use Spark's file sink, whose log
+of committed files makes each micro-batch appear exactly once.  The change
+logs are written by `foreachBatch` under the batch id; a replayed batch
+writes the same rows again and readers keep one latest entry per key, so the
+result is unchanged.  Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -33,7 +31,7 @@ import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +44,8 @@ from finpanel.sources.tables import conform, table_path
 
 STATEMENT_KEY = ["gvkey", "datadate", "indfmt", "datafmt", "popsrc", "consol"]
 BATCH_COL = "batch_id"
+MONTH_COL = "month"
+YEAR_COL = "year"
 
 
 
@@ -83,11 +83,6 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def read_stream(spark: SparkSession, folder: str, name: str, columns=None,
                 max_files_per_trigger: int | None = None, with_arrival: bool = False) -> DataFrame:
     """Stream input table `name` from a folder, conformed to its declared schema.
@@ -128,119 +123,83 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 # ------------------------------------------------------------ distinct ingest
 
-def _period_of(col: str, unit: str) -> Column:
-    return F.trunc(F.col(col), unit)
-
-
-def _table_schema(columns: T.StructType, unit: str = "month") -> T.StructType:
-    return T.StructType(
-        list(columns.fields)
-        + [T.StructField(unit, T.DateType()), T.StructField(BATCH_COL, T.LongType())]
+def _file_sink(stream: DataFrame, paths: StreamPaths, partition_col: str, available_now: bool, wait: bool,
+               interval: str) -> StreamingQuery:
+    writer = (
+        stream.writeStream.format("parquet")
+        .partitionBy(partition_col)
+        .option("path", paths.table)
+        .option("checkpointLocation", paths.checkpoint)
+        .outputMode("append")
     )
+    return _run(_trigger(writer, available_now, interval).start(), wait and available_now)
 
 
-def distinct_batch_writer(spark: SparkSession, table: str, date_col: str,
-                          prepare: Callable[[DataFrame], DataFrame] | None = None, unit: str = "month"):
-    """foreachBatch function: append the batch's rows not already in the table.
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Exact repeats dropped across the whole stream, NULL equal to NULL.
 
-    The table is partitioned by `unit` ("month" or "year") of `date_col`,
-    then by batch id.  Rows are compared whole, NULL equal to NULL (set
-    difference).  Only the periods this batch touches are read back, and
-    only from earlier batches, so a replay of batch N compares against the
-    same rows as its first attempt.
+    The state store keeps one entry per distinct row, spread over the
+    shuffle partitions; with the RocksDB state store provider it lives on
+    local disk and is checkpointed incrementally.  No watermark: a repeat
+    arriving any time later is still recognised.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare is not None else batch
-        columns = rows.columns
-        rows = rows.distinct().withColumn(unit, _period_of(date_col, unit)).persist()
-        try:
-            new = rows
-            if _exists(spark, f"{table}/_SUCCESS") or _is_dir(spark, table):
-                periods = rows.select(unit).distinct()
-                earlier = (
-                    spark.read.schema(_table_schema(rows.select(*columns).schema, unit)).parquet(table)
-                    .where(F.col(BATCH_COL) < F.lit(batch_id))
-                    .join(F.broadcast(periods), unit, "left_semi")
-                    .select(*columns, unit)
-                )
-                new = rows.subtract(earlier)
-            # One task per period writes that period's rows: one file per period and batch.
-            (
-                new.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-                .repartition(unit)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(unit, BATCH_COL)
-                .parquet(table)
-            )
-        finally:
-            rows.unpersist()
-
-    return write
-
-
-def read_distinct_table(spark: SparkSession, table: str, columns: T.StructType, unit: str = "month") -> DataFrame:
-    """Committed rows of a distinct-ingest table, in declared column order."""
-    return spark.read.schema(_table_schema(columns, unit)).parquet(table).select(*columns.fieldNames())
-
-
-def _start_foreach(stream: DataFrame, fn, paths: StreamPaths, available_now: bool, wait: bool,
-                   interval: str, output_mode: str = "append") -> StreamingQuery:
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(fn).option("checkpointLocation", paths.checkpoint)
-    return _run(_trigger(writer, available_now, interval).start(), wait and available_now)
+    return stream.dropDuplicates()
 
 
 def ingest_prices(prices_stream: DataFrame, paths: StreamPaths, beg_yr: int = DEFAULT_BEG_YR,
                   end_yr: int = DEFAULT_END_YR, available_now: bool = True, wait: bool = True,
                   interval: str = "1 minute") -> StreamingQuery:
-    """Screened common-stock prices without exact repeats, partitioned by month.
+    """Screened common-stock prices without exact repeats, appended to a table partitioned by month.
 
     A late correction (same security and date, other values) is a new
-    distinct row and is kept.
+    distinct row and is kept.  The file sink records each micro-batch's
+    files in its log, so readers see only committed batches and a restart
+    neither loses nor repeats rows.
     """
-    spark = prices_stream.sparkSession
-    fn = distinct_batch_writer(
-        spark, paths.table, "mthcaldt",
-        prepare=lambda b: screens.common_stock_prices(b, beg_yr, end_yr).select(*PRICE_COLUMNS),
-    )
-    return _start_foreach(prices_stream, fn, paths, available_now, wait, interval)
+    screened = distinct_rows(screens.common_stock_prices(prices_stream, beg_yr, end_yr))
+    return _file_sink(screened.withColumn(MONTH_COL, F.trunc("mthcaldt", "month")), paths, MONTH_COL,
+                      available_now, wait, interval)
 
 
 def read_ingested_prices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_distinct_table(spark, paths.table, PRICE_TABLE)
+    return spark.read.parquet(paths.table).select(*PRICE_TABLE.fieldNames())
 
 
 def ingest_published(published_stream: DataFrame, paths: StreamPaths, available_now: bool = True,
                      wait: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Published ratio rows without exact repeats (NULL equal to NULL), partitioned by year.
 
-    A year holds one row per security and publication month, large enough
-    for well-sized files; rows of one (permno, public_date) that differ
-    elsewhere all stay.
+    Rows of one (permno, public_date) that differ elsewhere all stay.
     """
-    fn = distinct_batch_writer(published_stream.sparkSession, paths.table, "public_date", unit="year")
-    return _start_foreach(published_stream, fn, paths, available_now, wait, interval)
+    rows = distinct_rows(published_stream)
+    return _file_sink(rows.withColumn(YEAR_COL, F.year("public_date")), paths, YEAR_COL,
+                      available_now, wait, interval)
 
 
 def read_ingested_published(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_distinct_table(spark, paths.table, INPUT_SCHEMAS["published_ratios"], unit="year")
+    return spark.read.parquet(paths.table).select(*INPUT_SCHEMAS["published_ratios"].fieldNames())
 
 
 # ------------------------------------------------------------ logs of changes
 
+def _start_foreach(stream: DataFrame, fn, paths: StreamPaths, available_now: bool, wait: bool,
+                   interval: str, output_mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(fn).option("checkpointLocation", paths.checkpoint)
+    return _run(_trigger(writer, available_now, interval).start(), wait and available_now)
+
+
 def batch_log_writer(log_path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function: write the batch under `<log>/batch_id=<id>`, replacing a replay."""
+    """foreachBatch function: append the batch to the log under `<log>/batch_id=<id>`.
+
+    A batch replayed after a failure carries the same id and, from the same
+    input offsets and restored state, the same rows; readers keep the
+    latest entry per key, so a second copy changes nothing.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = prepare(batch) if prepare is not None else batch
-        (
-            out.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COL)
-            .parquet(log_path)
-        )
+        out.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+            BATCH_COL).parquet(log_path)
 
     return write
 
