@@ -167,3 +167,41 @@ def industry_ratio_panel(spark: SparkSession, folder: str, beg_yr: int = DEFAULT
     check_aggregate(aggregate)
     firm = firm_ratio_panel(spark, folder, beg_yr, end_yr, taxonomy_file, ranges)
     return industry_panel(firm, beg_yr, end_yr, aggregate)
+
+
+# ---------------------------------------------------------------- raw inputs as one value
+
+RAW_INPUT_COLUMNS = {
+    "fundamentals": STATEMENT_READ_COLUMNS,
+    "security_month": PRICE_READ_COLUMNS,
+    "link_history": None,
+    "pension": None,
+    "dividends": ["gvkey", "datadate", "curcddvm", "dvrate"],
+}
+
+
+@dataclass(frozen=True)
+class PanelInputs:
+    """The five accounting and price inputs, read with declared schemas (or rows of them)."""
+
+    fundamentals: DataFrame
+    security_month: DataFrame
+    link_history: DataFrame
+    pension: DataFrame
+    dividends: DataFrame
+
+    def map(self, fn) -> "PanelInputs":
+        return PanelInputs(**{name: fn(name, getattr(self, name)) for name in RAW_INPUT_COLUMNS})
+
+
+def read_panel_inputs(spark: SparkSession, folder: str) -> PanelInputs:
+    """The columns the firm panel uses, from a folder of Parquet tables."""
+    return PanelInputs(**{name: read_input(spark, folder, name, cols) for name, cols in RAW_INPUT_COLUMNS.items()})
+
+
+def firm_panel_of(inputs: PanelInputs, ranges: DataFrame, beg_yr: int = DEFAULT_BEG_YR,
+                  end_yr: int = DEFAULT_END_YR) -> DataFrame:
+    """Firm panel from raw inputs and a parsed range table of one taxonomy."""
+    screened = screen_tables(inputs.fundamentals, inputs.security_month, inputs.link_history,
+                             inputs.pension, inputs.dividends, beg_yr, end_yr)
+    return firm_panel_from_tables(screened, ranges)

@@ -37,9 +37,8 @@ from pyspark.sql import functions as F
 
 from finpanel.constants import DEFAULT_AGGREGATE, DEFAULT_BEG_YR, DEFAULT_END_YR, INDUSTRY_KEY_COLUMNS
 from finpanel.operators.aggregation import industry_panel
-from finpanel.plans import pipeline
+from finpanel.plans.pipeline import PanelInputs, firm_panel_of, read_panel_inputs
 from finpanel.sources import store
-from finpanel.sources.tables import read_input
 
 LINK_INTERVAL_KEY = ["gvkey", "lpermno", "linktype", "linkprim", "linkdt"]
 LINK_COLUMNS = LINK_INTERVAL_KEY + ["linkenddt"]
@@ -99,34 +98,6 @@ def merge_link_delivery(stored: DataFrame, delivery: DataFrame, delivered_on: dt
 
 # ------------------------------------------------------------------ inputs and changes
 
-_INPUT_COLUMNS = {
-    "fundamentals": pipeline.STATEMENT_READ_COLUMNS,
-    "security_month": pipeline.PRICE_READ_COLUMNS,
-    "link_history": None,
-    "pension": None,
-    "dividends": ["gvkey", "datadate", "curcddvm", "dvrate"],
-}
-
-
-@dataclass(frozen=True)
-class PanelInputs:
-    """The five accounting and price inputs, read with declared schemas (or rows of them)."""
-
-    fundamentals: DataFrame
-    security_month: DataFrame
-    link_history: DataFrame
-    pension: DataFrame
-    dividends: DataFrame
-
-    def map(self, fn) -> "PanelInputs":
-        return PanelInputs(**{name: fn(name, getattr(self, name)) for name in _INPUT_COLUMNS})
-
-
-def read_panel_inputs(spark: SparkSession, folder: str) -> PanelInputs:
-    """The columns the firm panel uses, from a folder of Parquet tables."""
-    return PanelInputs(**{name: read_input(spark, folder, name, cols) for name, cols in _INPUT_COLUMNS.items()})
-
-
 def affected_companies(changes: PanelInputs, link_history: DataFrame) -> DataFrame:
     """Companies whose firm-panel rows can differ after `changes` (one column, gvkey).
 
@@ -155,14 +126,6 @@ def restrict_to_companies(inputs: PanelInputs, companies: DataFrame) -> PanelInp
     return inputs.map(keep)
 
 
-def firm_panel_of(inputs: PanelInputs, ranges: DataFrame, beg_yr: int = DEFAULT_BEG_YR,
-                  end_yr: int = DEFAULT_END_YR) -> DataFrame:
-    """Firm panel from raw inputs and a parsed range table of one taxonomy."""
-    screened = pipeline.screen_tables(inputs.fundamentals, inputs.security_month, inputs.link_history,
-                                      inputs.pension, inputs.dividends, beg_yr, end_yr)
-    return pipeline.firm_panel_from_tables(screened, ranges)
-
-
 # ------------------------------------------------------------------ versions
 
 _VERSION = re.compile(r"^v(\d{6})-[0-9a-f]+$")
