@@ -22,7 +22,7 @@ from finpanel.constants import (
     RATIO_NAMES,
 )
 from finpanel.functions.arithmetic import ratio_divide
-from finpanel.operators import aggregation, linking, ratios, reports, taxonomy
+from finpanel.operators import aggregation, linking, ratio_models, ratios, reports, taxonomy
 from finpanel.plans import comparison, pipeline
 from finpanel.sources import store
 from finpanel.sources.tables import read_input, table_path
@@ -398,3 +398,23 @@ def approx_ratio_profile(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_firms_by_industry_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_firms(_industry_rows(spark, folder)).orderBy("fyear", "ff49")
 
+
+
+# ---------------------------------------------------------------- models over the ratios
+
+def _saved_firm(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Firm panel written once to a run folder and read back, so model fitting never recomputes it."""
+    out = store.new_run_dir(spark, name) + "/firm_panel"
+    store.write_firm_panel(_firm(spark, folder), out)
+    return store.read_firm_panel(spark, out)
+
+
+def ratio_peer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Peer group of every company from its median ratio profile (k-means until the centres settle)."""
+    return ratio_models.peer_groups(_saved_firm(spark, "ratio_peer_groups", folder)).orderBy("peer_group", "gvkey")
+
+
+def industry_from_ratios_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry predicted from ratios for firm-years without an industry code."""
+    firm = _saved_firm(spark, "industry_from_ratios_classifier", folder)
+    return ratio_models.predict_industries(firm).orderBy("gvkey", "datadate")
