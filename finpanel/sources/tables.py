@@ -49,11 +49,33 @@ def conform(df: DataFrame, schema: T.StructType, columns: Iterable[str] | None =
     return df.selectExpr(*exprs, *[f"`{k}`" for k in keep])
 
 
+_PHYSICAL_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def _physical_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The file schema of a Parquet path, inferred once per version of the path.
+
+    Inference reads file footers; a known schema lets later reads of the
+    same, unchanged path skip it.  A path whose modification time or size
+    changed is inferred again.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    key = (spark.sparkContext.applicationId, str(status.getPath()), status.getModificationTime(), status.getLen())
+    schema = _PHYSICAL_SCHEMAS.get(key)
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+        _PHYSICAL_SCHEMAS[key] = schema
+    return schema
+
+
 def read_table(spark: SparkSession, path: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read input table `name` (a key of INPUT_SCHEMAS) from a Parquet path."""
     schema = INPUT_SCHEMAS[name]
-    return conform(spark.read.parquet(path), schema, columns, source=name)
+    raw = spark.read.schema(_physical_schema(spark, path)).parquet(path)
+    return conform(raw, schema, columns, source=name)
 
 
 def read_input(spark: SparkSession, folder: str, name: str,
