@@ -1,23 +1,26 @@
 """Industry-year aggregates of the firm ratios and quantile profiles.
 
 Means are `avg` (hash aggregate, partial and final).  Exact medians and
-quantiles are Spark's `percentile`, which interpolates linearly between
-the two middle values (position 1 + q(n-1)) and keeps a per-group value
-count map; it is also evaluated partially before the shuffle.  NULLs are
-skipped; +Inf and -Inf count as values, and a non-finite aggregate
-(Inf, or NaN from Inf - Inf) becomes NULL afterwards.
-
-For industry-years too large to hold their distinct values in one task,
-`approx_industry_panel` uses the mergeable `percentile_approx` sketch.
+quantiles of firm rows come from `quantiles.exact_quantiles`: the same
+values as Spark's `percentile` (linear interpolation at position q(n-1)),
+computed from mergeable aggregates only, so an industry-year holding a
+large share of the rows is combined inside every scan task and never
+gathered whole into one.  NULLs are skipped; +Inf and -Inf count as
+values, and a non-finite aggregate (Inf, or NaN from Inf - Inf) becomes
+NULL afterwards.
+
+`approx_industry_panel` gives approximate medians from the
+`percentile_approx` sketch alone (one pass, rank error at most n/A).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.constants import AGGREGATES, INDUSTRY_KEY_COLUMNS, RATIO_NAMES
 from finpanel.functions.arithmetic import finite_or_null
+from finpanel.operators.quantiles import _null_safe_join, exact_quantiles
 
 
 def check_aggregate(aggregate: str) -> str:
@@ -32,29 +35,29 @@ def industry_rows(firm: DataFrame, beg_yr: int, end_yr: int) -> DataFrame:
     return firm.where(F.col("ff49").isNotNull() & F.col("fyear").between(beg_yr, end_yr))
 
 
-def _aggregate_expr(name: str, aggregate: str, accuracy: int | None = None) -> Column:
-    col = F.col(name)
-    if aggregate == "mean":
-        return F.avg(col)
-    if accuracy is not None:
-        return F.percentile_approx(col, 0.5, accuracy)
-    return F.median(col)
-
-
 def industry_panel(firm: DataFrame, beg_yr: int, end_yr: int, aggregate: str = "mean",
                    ratios: list[str] | None = None) -> DataFrame:
     """One row per (fyear, ff49, ff49_abbr, ff49_desc) with the mean or median of each ratio.
 
     Labels are group keys, so an industry number with two label pairs gives
     two rows.  Rows are ordered by fyear, ff49.  No NaN or infinity remains.
+    Medians scan `firm` more than once: pass a saved or checkpointed panel.
     """
     check_aggregate(aggregate)
     ratios = RATIO_NAMES if ratios is None else ratios
-    grouped = industry_rows(firm, beg_yr, end_yr).groupBy(*INDUSTRY_KEY_COLUMNS).agg(
-        *[_aggregate_expr(r, aggregate).alias(r) for r in ratios]
-    )
+    rows = industry_rows(firm, beg_yr, end_yr)
+    keys = INDUSTRY_KEY_COLUMNS
+    if aggregate == "mean":
+        grouped = rows.groupBy(*keys).agg(*[F.avg(r).alias(r) for r in ratios])
+    else:
+        medians = exact_quantiles(to_long(rows.select(*keys, *ratios), keys, ratios), keys + ["ratio"],
+                                  "value", [0.5])
+        wide = medians.groupBy(*keys).agg(
+            *[F.max(F.when(F.col("ratio") == r, F.col("q0"))).alias(r) for r in ratios])
+        # Every group keeps its row, also when all of its ratios are missing.
+        grouped = _null_safe_join(rows.select(*keys).distinct(), wide, keys, "left")
     return grouped.select(
-        *INDUSTRY_KEY_COLUMNS, *[finite_or_null(r).alias(r) for r in ratios]
+        *keys, *[finite_or_null(r).alias(r) for r in ratios]
     ).orderBy("fyear", "ff49")
 
 
@@ -68,7 +71,7 @@ def approx_industry_panel(firm: DataFrame, beg_yr: int, end_yr: int,
     """
     ratios = RATIO_NAMES if ratios is None else ratios
     grouped = industry_rows(firm, beg_yr, end_yr).groupBy(*INDUSTRY_KEY_COLUMNS).agg(
-        *[_aggregate_expr(r, "median", accuracy).alias(r) for r in ratios]
+        *[F.percentile_approx(r, 0.5, accuracy).alias(r) for r in ratios]
     )
     return grouped.select(
         *INDUSTRY_KEY_COLUMNS, *[finite_or_null(r).alias(r) for r in ratios]
@@ -114,17 +117,20 @@ def ratio_profile(panel: DataFrame, ratios: list[str] | None = None,
 
 
 def group_quantiles(firm: DataFrame, keys: list[str], ratios: list[str] | None = None) -> DataFrame:
-    """p10, p50, p90 and count of every ratio within every group, non-finite results NULL."""
+    """p10, p50, p90 and count of every ratio within every group, non-finite results NULL.
+
+    Exact, from mergeable aggregates (see `quantiles.exact_quantiles`); a
+    (group, ratio) without values has NULL quantiles and count 0.
+    """
     ratios = RATIO_NAMES if ratios is None else ratios
     long = to_long(firm.select(*keys, *ratios), keys, ratios)
-    stats = long.groupBy(*keys, "ratio").agg(
-        F.percentile(F.col("value"), F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias("_q"),
-        F.count("value").alias("n"),
-    )
+    counts = long.groupBy(*keys, "ratio").agg(F.count("value").cast("bigint").alias("n"))
+    q = exact_quantiles(long, keys + ["ratio"], "value", [0.1, 0.5, 0.9]).drop("n")
+    stats = _null_safe_join(counts, q, keys + ["ratio"], "left")
     return stats.select(
         *keys, "ratio",
-        finite_or_null(F.col("_q")[0]).alias("p10"),
-        finite_or_null(F.col("_q")[1]).alias("p50"),
-        finite_or_null(F.col("_q")[2]).alias("p90"),
-        F.col("n").cast("bigint").alias("n"),
+        finite_or_null(F.col("q0")).alias("p10"),
+        finite_or_null(F.col("q1")).alias("p50"),
+        finite_or_null(F.col("q2")).alias("p90"),
+        "n",
     )

@@ -171,6 +171,18 @@ def _firm(spark: SparkSession, folder: str, taxonomy_file: str = DEFAULT_TAXONOM
     return pipeline.firm_ratio_panel(spark, folder, BEG, END, taxonomy_file)
 
 
+def _saved_firm(spark: SparkSession, name: str, folder: str,
+                taxonomy_file: str = DEFAULT_TAXONOMY_FILE) -> DataFrame:
+    """Firm panel written once to a run folder and read back.
+
+    Jobs that scan the firm panel more than once (exact quantiles, model
+    fitting) read this copy, so the firm plan runs once and lineage is cut.
+    """
+    out = store.new_run_dir(spark, name) + "/firm_panel"
+    store.write_firm_panel(_firm(spark, folder, taxonomy_file), out)
+    return store.read_firm_panel(spark, out)
+
+
 def firm_ratio_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Build the firm panel, save it partitioned by fyear, return the saved rows."""
     out = store.new_run_dir(spark, "firm_ratio_panel") + "/firm_panel"
@@ -182,7 +194,7 @@ def _industry_job(spark: SparkSession, folder: str, name: str, aggregate: str,
                   taxonomy_file: str = DEFAULT_TAXONOMY_FILE) -> DataFrame:
     aggregation.check_aggregate(aggregate)
     out = store.new_run_dir(spark, name) + "/industry_panel"
-    panel = aggregation.industry_panel(_firm(spark, folder, taxonomy_file), BEG, END, aggregate)
+    panel = aggregation.industry_panel(_saved_firm(spark, name, folder, taxonomy_file), BEG, END, aggregate)
     store.write_industry_panel(panel, out)
     return store.read_industry_panel(spark, out).orderBy("fyear", "ff49")
 
@@ -369,13 +381,14 @@ def industry_year_firm_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def industry_ratio_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregation.group_quantiles(_industry_rows(spark, folder), INDUSTRY_KEY_COLUMNS).orderBy(
+    rows = aggregation.industry_rows(_saved_firm(spark, "industry_ratio_quantiles", folder), BEG, END)
+    return aggregation.group_quantiles(rows, INDUSTRY_KEY_COLUMNS).orderBy(
         "fyear", "ff49", "ratio"
     )
 
 
 def industry_panel_long(spark: SparkSession, folder: str) -> DataFrame:
-    ind = aggregation.industry_panel(_firm(spark, folder), BEG, END, "median")
+    ind = aggregation.industry_panel(_saved_firm(spark, "industry_panel_long", folder), BEG, END, "median")
     return aggregation.to_long(ind, INDUSTRY_KEY_COLUMNS)
 
 
@@ -391,7 +404,7 @@ def approx_industry_median_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_ratio_profile(spark: SparkSession, folder: str) -> DataFrame:
-    ind = aggregation.industry_panel(_firm(spark, folder), BEG, END, "median")
+    ind = aggregation.industry_panel(_saved_firm(spark, "approx_ratio_profile", folder), BEG, END, "median")
     return aggregation.ratio_profile(ind, accuracy=10_000)
 
 
@@ -402,13 +415,6 @@ def approx_distinct_firms_by_industry_year(spark: SparkSession, folder: str) ->
 
 # ---------------------------------------------------------------- models over the ratios
 
-def _saved_firm(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Firm panel written once to a run folder and read back, so model fitting never recomputes it."""
-    out = store.new_run_dir(spark, name) + "/firm_panel"
-    store.write_firm_panel(_firm(spark, folder), out)
-    return store.read_firm_panel(spark, out)
-
-
 def ratio_peer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Peer group of every company from its median ratio profile (k-means until the centres settle)."""
     return ratio_models.peer_groups(_saved_firm(spark, "ratio_peer_groups", folder)).orderBy("peer_group", "gvkey")

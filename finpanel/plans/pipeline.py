@@ -163,9 +163,15 @@ def industry_ratio_panel(spark: SparkSession, folder: str, beg_yr: int = DEFAULT
                          end_yr: int = DEFAULT_END_YR, aggregate: str = DEFAULT_AGGREGATE,
                          taxonomy_file: str = DEFAULT_TAXONOMY_FILE,
                          ranges: DataFrame | None = None) -> DataFrame:
-    """Industry-year panel of means or exact medians; the aggregate is checked first."""
+    """Industry-year panel of means or exact medians; the aggregate is checked first.
+
+    Exact medians scan the firm panel more than once, so it is first
+    checkpointed to the session's checkpoint folder when one is set.
+    """
     check_aggregate(aggregate)
     firm = firm_ratio_panel(spark, folder, beg_yr, end_yr, taxonomy_file, ranges)
+    if aggregate == "median" and spark.sparkContext.getCheckpointDir():
+        firm = firm.checkpoint()
     return industry_panel(firm, beg_yr, end_yr, aggregate)
 
 
