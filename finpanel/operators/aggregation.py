@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from finpanel.constants import AGGREGATES, INDUSTRY_KEY_COLUMNS, RATIO_NAMES
 from finpanel.functions.arithmetic import finite_or_null
-from finpanel.operators.quantiles import _null_safe_join, exact_quantiles
+from finpanel.operators.quantiles import exact_quantiles
 
 
 def check_aggregate(aggregate: str) -> str:
@@ -50,12 +50,11 @@ def industry_panel(firm: DataFrame, beg_yr: int, end_yr: int, aggregate: str = "
     if aggregate == "mean":
         grouped = rows.groupBy(*keys).agg(*[F.avg(r).alias(r) for r in ratios])
     else:
+        # One (group, ratio) per row, NULLs kept so every group keeps its row.
         medians = exact_quantiles(to_long(rows.select(*keys, *ratios), keys, ratios), keys + ["ratio"],
                                   "value", [0.5])
-        wide = medians.groupBy(*keys).agg(
+        grouped = medians.groupBy(*keys).agg(
             *[F.max(F.when(F.col("ratio") == r, F.col("q0"))).alias(r) for r in ratios])
-        # Every group keeps its row, also when all of its ratios are missing.
-        grouped = _null_safe_join(rows.select(*keys).distinct(), wide, keys, "left")
     return grouped.select(
         *keys, *[finite_or_null(r).alias(r) for r in ratios]
     ).orderBy("fyear", "ff49")
@@ -124,10 +123,8 @@ def group_quantiles(firm: DataFrame, keys: list[str], ratios: list[str] | None =
     """
     ratios = RATIO_NAMES if ratios is None else ratios
     long = to_long(firm.select(*keys, *ratios), keys, ratios)
-    counts = long.groupBy(*keys, "ratio").agg(F.count("value").cast("bigint").alias("n"))
-    q = exact_quantiles(long, keys + ["ratio"], "value", [0.1, 0.5, 0.9]).drop("n")
-    stats = _null_safe_join(counts, q, keys + ["ratio"], "left")
-    return stats.select(
+    q = exact_quantiles(long, keys + ["ratio"], "value", [0.1, 0.5, 0.9])
+    return q.select(
         *keys, "ratio",
         finite_or_null(F.col("q0")).alias("p10"),
         finite_or_null(F.col("q1")).alias("p50"),

@@ -17,9 +17,11 @@ mergeable aggregates only:
    way `percentile` does it: position p(n-1), and
    (hi - pos) * v[lo] + (pos - lo) * v[hi] between different values.
 
-Should a bracket ever miss its rank, that group alone falls back to
-`percentile`, so the result is exact in every case.  The input is scanned
-more than once: pass a saved or checkpointed table.
+Groups of at most `small_group` values skip all this and use `percentile`
+directly: its value map is then bounded by that size.  Should a bracket
+ever miss its rank, that group alone falls back to `percentile`, so the
+result is exact in every case.  The input is scanned more than once: pass a
+saved or checkpointed table.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+DEFAULT_SMALL_GROUP = 50_000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -43,51 +46,35 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_rk_{k}" for k in keys])
 
 
-def _order_stat(rank: Column, i: int) -> Column:
-    """Value at 0-based `rank` of the group, from the pieces of quantile `i` (NULL if outside the bracket)."""
+def _order_stat(rank: str, i: int) -> Column:
+    """Value at the 0-based rank in column `rank`, from the pieces of quantile `i` (NULL outside the bracket)."""
     lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-    below, at_lo, at_hi = F.col(f"_below{i}"), F.col(f"_atlo{i}"), F.col(f"_athi{i}")
-    inside = F.array_sort(F.col(f"_in{i}"))
-    j = rank - below
+    below, at_lo, at_hi, size = F.col(f"_below{i}"), F.col(f"_atlo{i}"), F.col(f"_athi{i}"), F.col(f"_size{i}")
+    j = F.col(rank) - below
     return (
         F.when(j < 0, F.lit(None).cast("double"))
         .when(j < at_lo, lo)
-        .when(j < at_lo + F.size(inside), F.element_at(inside, (j - at_lo + 1).cast("int")))
-        .when(j < at_lo + F.size(inside) + at_hi, hi)
+        .when(j < at_lo + size, F.element_at(F.col(f"_in{i}"), (j - at_lo + 1).cast("int")))
+        .when(j < at_lo + size + at_hi, hi)
     )
 
 
-def _interpolated(p: float, i: int) -> tuple[Column, Column]:
-    """(quantile, found) for probability p, with `percentile`'s interpolation."""
-    position = F.lit(p) * (F.col("_n") - 1).cast("double")
-    lower, higher = F.floor(position), F.ceil(position)
-    v_lo, v_hi = _order_stat(lower, i), _order_stat(higher, i)
-    value = (
-        F.when(lower == higher, v_lo)
-        .when(v_lo == v_hi, v_lo)
-        .otherwise((higher - position) * v_lo + (position - lower) * v_hi)
-    )
-    found = v_lo.isNotNull() & v_hi.isNotNull()
-    return value, found
+def _percentile_groups(rows: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.count("_v").cast("bigint").alias("n"),
+        F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q"),
+    ).select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Exact quantiles of `value` per group of `keys`: keys, n, q0 .. q(k-1).
-
-    NULL values are skipped; a group whose values are all NULL is absent.
-    Infinite values count as values (they sort last or first).
-    """
+def _bracketed_groups(rows: DataFrame, keys: list[str], probs: list[float], accuracy: int) -> DataFrame:
     margin = 3.0 / accuracy
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     brackets = [b for p in probs for b in (max(0.0, p - margin), min(1.0, p + margin))]
-    sketch = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
+    sketch = rows.groupBy(*keys).agg(
+        F.count("_v").alias("_n"),
         F.percentile_approx("_v", brackets, accuracy).alias("_b"),
     )
-
     v = F.col("_v")
-    pieces = []
+    pieces = [F.first("_n").alias("_n"), F.first("_b").alias("_b")]
     for i in range(len(probs)):
         lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
         pieces += [
@@ -97,19 +84,54 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
             F.collect_list(F.when((v > lo) & (v < hi), v)).alias(f"_in{i}"),
         ]
     # The sketch has one row per group; the planner broadcasts it when it is small.
-    counted = _null_safe_join(vals, sketch, keys).groupBy(*keys).agg(
-        F.first("_n").alias("_n"), F.first("_b").alias("_b"), *pieces)
-
-    values, founds = zip(*[_interpolated(p, i) for i, p in enumerate(probs)])
-    picked = counted.select(
-        *keys, F.col("_n").cast("bigint").alias("n"),
-        *[val.alias(f"q{i}") for i, val in enumerate(values)],
-        reduce(lambda a, b: a & b, founds).alias("_found"),
-    )
+    counted = _null_safe_join(rows, sketch, keys).groupBy(*keys).agg(*pieces).withColumns(
+        {f"_in{i}": F.array_sort(f"_in{i}") for i in range(len(probs))})
+
+    # The pick is done in steps of plain columns, which keeps every expression small.
+    n = F.col("_n")
+    steps = counted.withColumns({f"_size{i}": F.size(f"_in{i}") for i in range(len(probs))})
+    steps = steps.withColumns({
+        name: expr for i, p in enumerate(probs) for name, expr in (
+            (f"_pos{i}", F.lit(p) * (n - 1).cast("double")),
+            (f"_rlo{i}", F.floor(F.lit(p) * (n - 1).cast("double"))),
+            (f"_rhi{i}", F.ceil(F.lit(p) * (n - 1).cast("double"))),
+        )
+    })
+    steps = steps.withColumns({
+        name: expr for i in range(len(probs)) for name, expr in (
+            (f"_vlo{i}", _order_stat(f"_rlo{i}", i)),
+            (f"_vhi{i}", _order_stat(f"_rhi{i}", i)),
+        )
+    })
+    quantiles, founds = [], []
+    for i in range(len(probs)):
+        pos, rlo, rhi, vlo, vhi = (F.col(f"_{x}{i}") for x in ("pos", "rlo", "rhi", "vlo", "vhi"))
+        quantiles.append(
+            F.when(n == 0, F.lit(None).cast("double"))
+            .when((rlo == rhi) | (vlo == vhi), vlo)
+            .otherwise((rhi - pos) * vlo + (pos - rlo) * vhi)
+            .alias(f"q{i}")
+        )
+        founds.append((n == 0) | (vlo.isNotNull() & vhi.isNotNull()))
+    picked = steps.select(
+        *keys, n.cast("bigint").alias("n"), *quantiles, reduce(lambda a, b: a & b, founds).alias("_found"))
     found = picked.where("_found").drop("_found")
     missed = picked.where(~F.col("_found")).select(*keys)
-    fallback = _null_safe_join(vals, missed, keys, "left_semi").groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q"),
-    ).select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    return found.unionByName(fallback)
+    return found.unionByName(_percentile_groups(_null_safe_join(rows, missed, keys, "left_semi"), keys, probs))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
+                    accuracy: int = DEFAULT_ACCURACY, small_group: int = DEFAULT_SMALL_GROUP) -> DataFrame:
+    """Exact quantiles of `value` per group of `keys`: keys, n, q0 .. q(k-1).
+
+    One row per group present in `df`; NULL values are skipped, and a group
+    whose values are all NULL has n = 0 and NULL quantiles.  Infinite
+    values count (they sort first or last).  For several value columns,
+    unpivot them into `keys + [name]` groups first.
+    """
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    sizes = rows.groupBy(*keys).agg(F.count("_v").alias("_size"))
+    sized = _null_safe_join(rows, sizes, keys)
+    small = sized.where(F.col("_size") <= small_group).drop("_size")
+    large = sized.where(F.col("_size") > small_group).drop("_size")
+    return _percentile_groups(small, keys, probs).unionByName(_bracketed_groups(large, keys, probs, accuracy))

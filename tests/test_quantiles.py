@@ -54,14 +54,14 @@ def made_up_rows(seed=3):
     return rows
 
 
-@pytest.mark.parametrize("accuracy", [50, 10_000])
-def test_matches_percentile(spark, accuracy):
+@pytest.mark.parametrize("accuracy,small_group", [(50, 0), (10_000, 0), (10_000, 2_000)])
+def test_matches_percentile(spark, accuracy, small_group):
     df = spark.createDataFrame(made_up_rows(), "g STRING, h STRING, v DOUBLE").repartition(7)
     probs = [0.1, 0.5, 0.9, 0.0, 1.0, 0.37]
-    got = as_dict(exact_quantiles(df, ["g", "h"], "v", probs, accuracy=accuracy), ["g", "h"])
+    got = as_dict(exact_quantiles(df, ["g", "h"], "v", probs, accuracy=accuracy, small_group=small_group), ["g", "h"])
     want = as_dict(brute(df, ["g", "h"], probs), ["g", "h"])
+    assert got.pop(("nulls", "z")) == {"n": 0, **{f"q{i}": None for i in range(len(probs))}}
     assert got.keys() == want.keys()
-    assert ("nulls", "z") not in got
     for key, w in want.items():
         g = got[key]
         assert g["n"] == w["n"], key
