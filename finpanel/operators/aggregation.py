@@ -15,7 +15,7 @@ NULL afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.constants import AGGREGATES, INDUSTRY_KEY_COLUMNS, RATIO_NAMES
@@ -50,16 +50,94 @@ def industry_panel(firm: DataFrame, beg_yr: int, end_yr: int, aggregate: str = "
     if aggregate == "mean":
         grouped = rows.groupBy(*keys).agg(*[F.avg(r).alias(r) for r in ratios])
     else:
-        # One (group, ratio) per row, NULLs kept so every group keeps its row.
-        medians = exact_quantiles(to_long(rows.select(*keys, *ratios), keys, ratios), keys + ["ratio"],
-                                  "value", [0.5])
-        grouped = medians.groupBy(*keys).agg(
-            *[F.max(F.when(F.col("ratio") == r, F.col("q0"))).alias(r) for r in ratios])
+        grouped = _exact_medians(rows, keys, ratios)
     return grouped.select(
         *keys, *[finite_or_null(r).alias(r) for r in ratios]
     ).orderBy("fyear", "ff49")
 
 
+def _exact_medians(rows: DataFrame, keys: list[str], ratios: list[str]) -> DataFrame:
+    """keys + one exact median column per ratio, one row per group of `keys`."""
+    # One (group, ratio) per row, NULLs kept so every group keeps its row.
+    medians = exact_quantiles(to_long(rows.select(*keys, *ratios), keys, ratios), keys + ["ratio"],
+                              "value", [0.5])
+    return medians.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("ratio") == r, F.col("q0"))).alias(r) for r in ratios])
+
+
+def _finite_only(x: str) -> Column:
+    return F.when(~F.isnan(x) & (F.abs(F.col(x)) != F.lit(float("inf"))), F.col(x))
+
+
+def size_class_panel(firm: DataFrame, beg_yr: int, end_yr: int, size: str = "mcap",
+                     classes: int = 3, ratios: list[str] | None = None) -> DataFrame:
+    """Industry-year medians within size classes of each fiscal year.
+
+    The class bounds of a year are the exact quantiles k/classes
+    (k = 1 .. classes-1) of the finite `size` values of that year's
+    classified rows; a row is in class k when its size is above bound k-1
+    and at most bound k (class 1 holds the smallest companies).  Rows
+    without a finite size are left out.  One row per (fyear, size_class,
+    industry labels) with the number of rows and the exact median of each
+    ratio, non-finite medians NULL.  Each year's bounds are one row, so the
+    bound table has one row per fiscal year and is broadcast.  The bounds
+    are computed when this is called and checkpointed into the session's
+    checkpoint folder, which must be set.
+    """
+    if classes < 2:
+        raise ValueError("classes must be at least 2")
+    ratios = RATIO_NAMES if ratios is None else ratios
+    rows = industry_rows(firm, beg_yr, end_yr).withColumn("_size", _finite_only(size)).where(
+        F.col("_size").isNotNull())
+    probs = [k / classes for k in range(1, classes)]
+    bounds = exact_quantiles(rows.select("fyear", "_size"), ["fyear"], "_size", probs).select(
+        "fyear", F.array(*[F.col(f"q{i}") for i in range(len(probs))]).alias("_bounds"))
+    # The medians below read the classified rows several times; a reliable
+    # checkpoint of the per-year bounds keeps their plan out of every branch.
+    bounds = bounds.checkpoint()
+    below = F.aggregate(F.col("_bounds"), F.lit(0), lambda acc, b: acc + F.when(F.col("_size") > b, 1).otherwise(0))
+    sized = rows.join(F.broadcast(bounds), "fyear").withColumn("size_class", below + 1)
+    keys = ["fyear", "size_class", "ff49", "ff49_abbr", "ff49_desc"]
+    counts = sized.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_firms"))
+    medians = _exact_medians(sized, keys, ratios)
+    return counts.join(medians, keys).select(
+        *keys, "n_firms", *[finite_or_null(r).alias(r) for r in ratios]
+    ).orderBy("fyear", "size_class", "ff49")
+
+
+def winsorized_mean_panel(firm: DataFrame, beg_yr: int, end_yr: int, lower: float = 0.01,
+                          upper: float = 0.99, ratios: list[str] | None = None) -> DataFrame:
+    """Industry-year means after clipping each ratio at per-year percentiles.
+
+    For each fiscal year and ratio the bounds are the exact `lower` and
+    `upper` quantiles of the finite values of that year's classified rows.
+    Every value below the lower bound (including -Inf) becomes the lower
+    bound, every value above the upper bound (including +Inf) the upper
+    bound; NULLs stay NULL, and a year-ratio without finite values keeps its
+    values.  Then the mean per industry-year, non-finite means NULL.  The
+    bound table holds one row per fiscal year and is broadcast.
+    """
+    if not 0.0 <= lower < upper <= 1.0:
+        raise ValueError("need 0 <= lower < upper <= 1")
+    ratios = RATIO_NAMES if ratios is None else ratios
+    rows = industry_rows(firm, beg_yr, end_yr)
+    finite = rows.select("fyear", *[_finite_only(r).alias(r) for r in ratios])
+    q = exact_quantiles(to_long(finite, ["fyear"], ratios), ["fyear", "ratio"], "value", [lower, upper])
+    bounds = q.groupBy("fyear").agg(
+        *[F.max(F.when(F.col("ratio") == r, F.col(f"q{i}"))).alias(f"_{side}_{r}")
+          for r in ratios for i, side in enumerate(("lo", "hi"))])
+    clipped = {
+        r: F.when(F.col(r) < F.col(f"_lo_{r}"), F.col(f"_lo_{r}"))
+        .when(F.col(r) > F.col(f"_hi_{r}"), F.col(f"_hi_{r}"))
+        .otherwise(F.col(r))
+        for r in ratios
+    }
+    keys = INDUSTRY_KEY_COLUMNS
+    grouped = rows.join(F.broadcast(bounds), "fyear").groupBy(*keys).agg(
+        *[F.avg(clipped[r]).alias(r) for r in ratios])
+    return grouped.select(*keys, *[finite_or_null(r).alias(r) for r in ratios]).orderBy("fyear", "ff49")
+
+
 def approx_industry_panel(firm: DataFrame, beg_yr: int, end_yr: int,
                           accuracy: int = 10_000, ratios: list[str] | None = None) -> DataFrame:
     """Industry panel of approximate medians from a bounded-memory quantile sketch.

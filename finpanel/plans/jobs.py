@@ -23,7 +23,7 @@ from finpanel.constants import (
 )
 from finpanel.functions.arithmetic import ratio_divide
 from finpanel.operators import aggregation, linking, ratio_models, ratios, reports, taxonomy
-from finpanel.plans import comparison, pipeline
+from finpanel.plans import comparison, panel_build
 from finpanel.sources import store
 from finpanel.sources.tables import read_input, table_path
 
@@ -33,28 +33,28 @@ INPUT_TABLES = ["fundamentals", "security_month", "link_history", "pension", "di
 # ---------------------------------------------------------------- screens
 
 def standard_statements(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.read_statements(spark, folder, BEG, END)
+    return panel_build.read_statements(spark, folder, BEG, END)
 
 
 def common_stock_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.read_prices(spark, folder, BEG, END)
+    return panel_build.read_prices(spark, folder, BEG, END)
 
 
 def primary_links(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.read_links(spark, folder)
+    return panel_build.read_links(spark, folder)
 
 
 def pension_assets(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.read_pension(spark, folder)
+    return panel_build.read_pension(spark, folder)
 
 
 def usd_dividend_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.read_dividend_rates(spark, folder).orderBy("gvkey", "datadate")
+    return panel_build.read_dividend_rates(spark, folder).orderBy("gvkey", "datadate")
 
 
 def security_month_values(spark: SparkSession, folder: str) -> DataFrame:
     """Split-adjusted price and market value of every screened common-stock row."""
-    screened = pipeline.read_prices(spark, folder, BEG, END)
+    screened = panel_build.read_prices(spark, folder, BEG, END)
     return screened.select(
         "permno", "mthcaldt",
         ratio_divide(F.abs("mthprc"), F.col("mthcumfacpr")).alias("adjprc"),
@@ -70,7 +70,7 @@ def taxonomy_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sic_code_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.taxonomy_lookup(spark, folder, DEFAULT_TAXONOMY_FILE).orderBy("sic")
+    return panel_build.taxonomy_lookup(spark, folder, DEFAULT_TAXONOMY_FILE).orderBy("sic")
 
 
 def taxonomy_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,12 +80,12 @@ def taxonomy_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- linking and base
 
-def _screened(spark: SparkSession, folder: str) -> pipeline.Screened:
-    return pipeline.screened_inputs(spark, folder, BEG, END)
+def _screened(spark: SparkSession, folder: str) -> panel_build.Screened:
+    return panel_build.screened_inputs(spark, folder, BEG, END)
 
 
 def _base(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.build_firm_period_base(_screened(spark, folder))
+    return panel_build.build_firm_period_base(_screened(spark, folder))
 
 
 def linked_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,8 +158,8 @@ def liquidity_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def firm_industry_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    lookup = pipeline.taxonomy_lookup(spark, folder, DEFAULT_TAXONOMY_FILE)
-    classified = pipeline.classify(_base(spark, folder), lookup)
+    lookup = panel_build.taxonomy_lookup(spark, folder, DEFAULT_TAXONOMY_FILE)
+    classified = panel_build.classify(_base(spark, folder), lookup)
     return classified.select("gvkey", "datadate", "sich", "siccd", "ff49", "ff49_abbr", "ff49_desc").orderBy(
         "gvkey", "datadate"
     )
@@ -168,7 +168,7 @@ def firm_industry_assignment(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- panels
 
 def _firm(spark: SparkSession, folder: str, taxonomy_file: str = DEFAULT_TAXONOMY_FILE) -> DataFrame:
-    return pipeline.firm_ratio_panel(spark, folder, BEG, END, taxonomy_file)
+    return panel_build.firm_ratio_panel(spark, folder, BEG, END, taxonomy_file)
 
 
 def _saved_firm(spark: SparkSession, name: str, folder: str,
@@ -211,7 +211,7 @@ def custom_taxonomy_firm_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Firm panel classified by the alternate taxonomy file, saved and read back."""
     lines = read_input(spark, folder, "taxonomy_lines")
     ranges = taxonomy.parse_ranges(lines).where(F.col("file_name") == ALTERNATE_TAXONOMY_FILE)
-    panel = pipeline.firm_ratio_panel(spark, folder, BEG, END, ranges=ranges)
+    panel = panel_build.firm_ratio_panel(spark, folder, BEG, END, ranges=ranges)
     out = store.new_run_dir(spark, "custom_taxonomy_firm_panel") + "/firm_panel"
     store.write_firm_panel(panel, out)
     return store.read_firm_panel(spark, out).orderBy("gvkey", "datadate")
@@ -222,7 +222,7 @@ def custom_taxonomy_industry_panel(spark: SparkSession, folder: str) -> DataFram
     lines = read_input(spark, folder, "taxonomy_lines")
     ranges = taxonomy.parse_ranges(lines).where(F.col("file_name") == ALTERNATE_TAXONOMY_FILE)
     out = store.new_run_dir(spark, "custom_taxonomy_industry_panel")
-    firm = pipeline.firm_ratio_panel(spark, folder, BEG, END, ranges=ranges)
+    firm = panel_build.firm_ratio_panel(spark, folder, BEG, END, ranges=ranges)
     store.write_firm_panel(firm, out + "/firm_panel")
     saved_firm = store.read_firm_panel(spark, out + "/firm_panel")
     store.write_industry_panel(aggregation.industry_panel(saved_firm, BEG, END, "mean"), out + "/industry_panel")
@@ -239,7 +239,7 @@ def build_and_save_panels(spark: SparkSession, folder: str, out_dir: str,
     """
     aggregation.check_aggregate(aggregate)
     firm_path, ind_path = out_dir.rstrip("/") + "/firm_panel", out_dir.rstrip("/") + "/industry_panel"
-    store.write_firm_panel(pipeline.firm_ratio_panel(spark, folder, beg_yr, end_yr), firm_path)
+    store.write_firm_panel(panel_build.firm_ratio_panel(spark, folder, beg_yr, end_yr), firm_path)
     firm = store.read_firm_panel(spark, firm_path)
     store.write_industry_panel(aggregation.industry_panel(firm, beg_yr, end_yr, aggregate), ind_path)
     return firm_path, ind_path
@@ -319,13 +319,13 @@ def price_duplicate_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overlapping_link_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.overlapping_links(pipeline.read_links(spark, folder)).orderBy(
+    return reports.overlapping_links(panel_build.read_links(spark, folder)).orderBy(
         "gvkey", "lpermno_a", "lpermno_b", "overlap_start", "overlap_end"
     )
 
 
 def statement_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.statement_key_conflicts(pipeline.read_statements(spark, folder, BEG, END)).orderBy(
+    return reports.statement_key_conflicts(panel_build.read_statements(spark, folder, BEG, END)).orderBy(
         "gvkey", "datadate"
     )
 
@@ -351,7 +351,7 @@ def duplicate_firm_period_candidates(spark: SparkSession, folder: str) -> DataFr
 
 def link_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     s = _screened(spark, folder)
-    return reports.link_coverage(s.statements, pipeline.build_firm_period_base(s))
+    return reports.link_coverage(s.statements, panel_build.build_firm_period_base(s))
 
 
 def same_year_double_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,7 +359,7 @@ def same_year_double_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_sic_codes(spark: SparkSession, folder: str) -> DataFrame:
-    lookup = pipeline.taxonomy_lookup(spark, folder, DEFAULT_TAXONOMY_FILE)
+    lookup = panel_build.taxonomy_lookup(spark, folder, DEFAULT_TAXONOMY_FILE)
     base = _base(spark, folder)
     coded = base.withColumn(
         "_code",
@@ -397,6 +397,18 @@ def firm_panel_long(spark: SparkSession, folder: str) -> DataFrame:
     return aggregation.to_long(firm, ["gvkey", "datadate", "fyear", "ff49"])
 
 
+def industry_panel_by_size_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry-year medians within market-value terciles of each fiscal year."""
+    firm = _saved_firm(spark, "industry_panel_by_size_class", folder)
+    return aggregation.size_class_panel(firm, BEG, END)
+
+
+def ratio_winsorized_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry-year means after clipping each ratio at its 1st and 99th percentile per year."""
+    firm = _saved_firm(spark, "ratio_winsorized_panel", folder)
+    return aggregation.winsorized_mean_panel(firm, BEG, END)
+
+
 # ---------------------------------------------------------------- approximate aggregates
 
 def approx_industry_median_panel(spark: SparkSession, folder: str) -> DataFrame:

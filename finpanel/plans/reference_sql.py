@@ -382,3 +382,56 @@ PUBLISHED_RATIO_STREAM_INGEST_SQL = (
     + ", ".join(f"{_nn(c)} AS {c}" for c in ["bm", "gpm", "ptpm", "npm", "cfm", "curr_ratio", "quick_ratio", "ps"])
     + " FROM published_ratios"
 )
+
+
+def _size_class_sql(classes: int = 3) -> str:
+    bounds = ", ".join(f"quantile_cont(mcap, {k}.0 / {classes}) AS b{k}" for k in range(1, classes))
+    above = " + ".join(f"CASE WHEN r.mcap > b.b{k} THEN 1 ELSE 0 END" for k in range(1, classes))
+    meds = ", ".join(f"{_finite(f'median({r})')} AS {r}" for r in RATIO_NAMES)
+    return (
+        "WITH" + _firm_ctes("codes49.txt") + f""",
+rows AS (
+  SELECT * FROM firm
+  WHERE ff49 IS NOT NULL AND fyear BETWEEN {BEG_YR} AND {END_YR} AND isfinite(mcap)
+),
+bounds AS (SELECT fyear, {bounds} FROM rows GROUP BY fyear),
+sized AS (
+  SELECT r.*, 1 + {above} AS size_class FROM rows r JOIN bounds b ON b.fyear = r.fyear
+)
+SELECT fyear, size_class, ff49, ff49_abbr, ff49_desc, count(*) AS n_firms, {meds}
+FROM sized
+GROUP BY fyear, size_class, ff49, ff49_abbr, ff49_desc
+ORDER BY fyear, size_class, ff49"""
+    )
+
+
+def _winsorized_sql(lower: float = 0.01, upper: float = 0.99) -> str:
+    def fin(r: str) -> str:
+        return f"CASE WHEN isfinite({r}) THEN {r} END"
+
+    bounds = ", ".join(
+        f"quantile_cont({fin(r)}, {lower}) AS lo_{r}, quantile_cont({fin(r)}, {upper}) AS hi_{r}"
+        for r in RATIO_NAMES)
+    clipped = ", ".join(
+        f"CASE WHEN r.{r} < b.lo_{r} THEN b.lo_{r} WHEN r.{r} > b.hi_{r} THEN b.hi_{r} ELSE r.{r} END AS {r}"
+        for r in RATIO_NAMES)
+    means = ", ".join(f"{_finite(f'avg({r})')} AS {r}" for r in RATIO_NAMES)
+    return (
+        "WITH" + _firm_ctes("codes49.txt") + f""",
+rows AS (SELECT * FROM firm WHERE ff49 IS NOT NULL AND fyear BETWEEN {BEG_YR} AND {END_YR}),
+bounds AS (SELECT fyear, {bounds} FROM rows GROUP BY fyear),
+clipped AS (
+  SELECT r.fyear, r.ff49, r.ff49_abbr, r.ff49_desc, {clipped}
+  FROM rows r JOIN bounds b ON b.fyear = r.fyear
+)
+SELECT fyear, ff49, ff49_abbr, ff49_desc, {means}
+FROM clipped
+GROUP BY fyear, ff49, ff49_abbr, ff49_desc
+ORDER BY fyear, ff49"""
+    )
+
+
+# Industry-year medians within market-value terciles of each fiscal year.
+INDUSTRY_PANEL_BY_SIZE_CLASS_SQL = _size_class_sql(3)
+# Industry-year means of ratios clipped at their 1st and 99th percentile per year.
+RATIO_WINSORIZED_PANEL_SQL = _winsorized_sql(0.01, 0.99)

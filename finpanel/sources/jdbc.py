@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finpanel.plans.pipeline import RAW_INPUT_COLUMNS, PanelInputs
+from finpanel.plans.panel_build import RAW_INPUT_COLUMNS, PanelInputs
 from finpanel.sources.tables import conform
 from finpanel.sources.schemas import INPUT_SCHEMAS
 

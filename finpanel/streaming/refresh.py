@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from finpanel.constants import DEFAULT_AGGREGATE, DEFAULT_BEG_YR, DEFAULT_END_YR, INDUSTRY_KEY_COLUMNS
 from finpanel.operators.aggregation import industry_panel
-from finpanel.plans.pipeline import PanelInputs, firm_panel_of, read_panel_inputs
+from finpanel.plans.panel_build import PanelInputs, firm_panel_of, read_panel_inputs
 from finpanel.sources import store
 
 LINK_INTERVAL_KEY = ["gvkey", "lpermno", "linktype", "linkprim", "linkdt"]

@@ -38,6 +38,8 @@ CASES = {
     "firm_ratio_panel": (jobs.firm_ratio_panel, ref.FIRM_RATIO_PANEL_SQL),
     "industry_median_panel": (jobs.industry_median_panel, ref.INDUSTRY_MEDIAN_PANEL_SQL),
     "industry_mean_panel": (jobs.industry_mean_panel, ref.INDUSTRY_MEAN_PANEL_SQL),
+    "industry_panel_by_size_class": (jobs.industry_panel_by_size_class, ref.INDUSTRY_PANEL_BY_SIZE_CLASS_SQL),
+    "ratio_winsorized_panel": (jobs.ratio_winsorized_panel, ref.RATIO_WINSORIZED_PANEL_SQL),
     "custom_taxonomy_firm_panel": (jobs.custom_taxonomy_firm_panel, ref.CUSTOM_TAXONOMY_FIRM_PANEL_SQL),
     "custom_taxonomy_industry_panel": (jobs.custom_taxonomy_industry_panel, ref.CUSTOM_TAXONOMY_INDUSTRY_PANEL_SQL),
     "saved_panel_reload": (jobs.saved_panel_reload, ref.FIRM_RATIO_PANEL_SQL),

@@ -1,4 +1,4 @@
-"""One invented firm over two years, pushed through the whole pipeline.
+"""One invented firm over two years, pushed through the whole panel_build.
 
 All amounts are made up for the test; the expected ratios are worked out by
 hand from the ratio definitions.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from finpanel.constants import RATIO_NAMES
 from finpanel.operators.aggregation import industry_panel
 from finpanel.operators.taxonomy import parse_ranges
-from finpanel.plans import pipeline
+from finpanel.plans import panel_build
 from finpanel.sources.schemas import DIVIDENDS, FUNDAMENTALS, LINK_HISTORY, PENSION, SECURITY_MONTH
 
 D = dt.date
@@ -89,7 +89,7 @@ def run(spark, beg_yr=2020, end_yr=2020, **overrides):
     inputs = default_inputs()
     inputs.update(overrides)
     make = spark.createDataFrame
-    screened = pipeline.screen_tables(
+    screened = panel_build.screen_tables(
         make(inputs["statements"], FUNDAMENTALS),
         make(inputs["prices"], SECURITY_MONTH),
         make(inputs["links"], LINK_HISTORY),
@@ -100,7 +100,7 @@ def run(spark, beg_yr=2020, end_yr=2020, **overrides):
     lines = spark.createDataFrame(
         [("tax.txt", i + 1, line) for i, line in enumerate(TAXONOMY_TEXT)], "file_name string, line_no int, line string"
     )
-    firm = pipeline.firm_panel_from_tables(screened, parse_ranges(lines))
+    firm = panel_build.firm_panel_from_tables(screened, parse_ranges(lines))
     return firm, {(r["gvkey"], r["datadate"]): r.asDict() for r in firm.collect()}
 
 
