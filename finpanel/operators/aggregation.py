@@ -209,3 +209,23 @@ def group_quantiles(firm: DataFrame, keys: list[str], ratios: list[str] | None =
         finite_or_null(F.col("q2")).alias("p90"),
         "n",
     )
+
+
+def industry_adjusted(firm: DataFrame, industry: DataFrame, beg_yr: int, end_yr: int,
+                      ratios: list[str] | None = None) -> DataFrame:
+    """Each classified firm-year's ratios minus its industry-year benchmark.
+
+    `industry` is an industry panel of the same firm panel (usually the
+    median panel).  Rows are the firm rows that enter the industry panel;
+    each ratio becomes firm value minus benchmark, NULL when either is NULL
+    (an infinite firm value stays infinite).  The industry panel has one
+    row per fiscal year and industry label set, so it is broadcast.
+    """
+    ratios = RATIO_NAMES if ratios is None else ratios
+    bench = industry.select(*INDUSTRY_KEY_COLUMNS, *[F.col(r).alias(f"_ind_{r}") for r in ratios])
+    rows = industry_rows(firm, beg_yr, end_yr).select("gvkey", "permno", "datadate", *INDUSTRY_KEY_COLUMNS, *ratios)
+    joined = rows.join(F.broadcast(bench), INDUSTRY_KEY_COLUMNS, "left")
+    return joined.select(
+        "gvkey", "permno", "datadate", *INDUSTRY_KEY_COLUMNS,
+        *[(F.col(r) - F.col(f"_ind_{r}")).alias(r) for r in ratios],
+    )

@@ -409,6 +409,13 @@ def ratio_winsorized_panel(spark: SparkSession, folder: str) -> DataFrame:
     return aggregation.winsorized_mean_panel(firm, BEG, END)
 
 
+def industry_adjusted_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Firm-year ratios minus their industry-year medians, for the classified rows of 2020-2025."""
+    firm = _saved_firm(spark, "industry_adjusted_ratios", folder)
+    medians = aggregation.industry_panel(firm, BEG, END, "median")
+    return aggregation.industry_adjusted(firm, medians, BEG, END).orderBy("gvkey", "datadate")
+
+
 # ---------------------------------------------------------------- approximate aggregates
 
 def approx_industry_median_panel(spark: SparkSession, folder: str) -> DataFrame:

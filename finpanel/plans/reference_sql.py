@@ -435,3 +435,21 @@ ORDER BY fyear, ff49"""
 INDUSTRY_PANEL_BY_SIZE_CLASS_SQL = _size_class_sql(3)
 # Industry-year means of ratios clipped at their 1st and 99th percentile per year.
 RATIO_WINSORIZED_PANEL_SQL = _winsorized_sql(0.01, 0.99)
+
+
+def _industry_adjusted_sql() -> str:
+    meds = ", ".join(f"{_finite(f'median({r})')} AS m_{r}" for r in RATIO_NAMES)
+    diffs = ", ".join(f"f.{r} - m.m_{r} AS {r}" for r in RATIO_NAMES)
+    return (
+        "WITH" + _firm_ctes("codes49.txt") + f""",
+rows AS (SELECT * FROM firm WHERE ff49 IS NOT NULL AND fyear BETWEEN {BEG_YR} AND {END_YR}),
+meds AS (SELECT fyear, ff49, ff49_abbr, ff49_desc, {meds} FROM rows GROUP BY fyear, ff49, ff49_abbr, ff49_desc)
+SELECT f.gvkey, f.permno, f.datadate, f.fyear, f.ff49, f.ff49_abbr, f.ff49_desc, {diffs}
+FROM rows f JOIN meds m
+  ON m.fyear = f.fyear AND m.ff49 = f.ff49 AND m.ff49_abbr = f.ff49_abbr AND m.ff49_desc = f.ff49_desc
+ORDER BY f.gvkey, f.datadate"""
+    )
+
+
+# Firm-year ratios minus the industry-year median of the same ratio.
+INDUSTRY_ADJUSTED_RATIOS_SQL = _industry_adjusted_sql()

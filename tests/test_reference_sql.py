@@ -40,6 +40,7 @@ CASES = {
     "industry_mean_panel": (jobs.industry_mean_panel, ref.INDUSTRY_MEAN_PANEL_SQL),
     "industry_panel_by_size_class": (jobs.industry_panel_by_size_class, ref.INDUSTRY_PANEL_BY_SIZE_CLASS_SQL),
     "ratio_winsorized_panel": (jobs.ratio_winsorized_panel, ref.RATIO_WINSORIZED_PANEL_SQL),
+    "industry_adjusted_ratios": (jobs.industry_adjusted_ratios, ref.INDUSTRY_ADJUSTED_RATIOS_SQL),
     "custom_taxonomy_firm_panel": (jobs.custom_taxonomy_firm_panel, ref.CUSTOM_TAXONOMY_FIRM_PANEL_SQL),
     "custom_taxonomy_industry_panel": (jobs.custom_taxonomy_industry_panel, ref.CUSTOM_TAXONOMY_INDUSTRY_PANEL_SQL),
     "saved_panel_reload": (jobs.saved_panel_reload, ref.FIRM_RATIO_PANEL_SQL),
