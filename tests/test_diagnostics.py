@@ -11,7 +11,8 @@ import pytest
 from finpanel.plans import jobs
 from finpanel.plans import reference_sql as ref
 
-TABLES = ["fundamentals", "security_month", "link_history", "pension", "dividends", "taxonomy_lines"]
+TABLES = ["fundamentals", "security_month", "link_history", "pension", "dividends", "taxonomy_lines",
+          "published_ratios"]
 
 BASE_WITH = "WITH" + ",".join([
     ref._STATEMENTS_CTE, ref._LINKS_CTE, ref._PENSION_CTE, ref._DIVIDENDS_CTE, ref._PRICES_CTE,
@@ -125,3 +126,48 @@ def test_duplicate_candidates(spark, folder, con):
     _same(jobs.duplicate_firm_period_candidates(spark, folder), con, BASE_WITH + """
         SELECT gvkey, datadate, count(*) AS n_candidates, count(DISTINCT lpermno) AS n_permnos
         FROM cand GROUP BY 1, 2 HAVING count(*) >= 2""")
+
+
+def test_statement_screen_counts(spark, folder, con):
+    tests = {c: f"{c} = '{v}'" for c, v in
+             [("indfmt", "INDL"), ("datafmt", "STD"), ("popsrc", "D"), ("consol", "C"), ("curcd", "USD"),
+              ("fic", "USA")]}
+    tests["fyear"] = "fyear BETWEEN 2019 AND 2026"
+    fails = {name: f"NOT coalesce({cond}, false)" for name, cond in tests.items()}
+    fails["all"] = " OR ".join(f"({f})" for f in fails.values())
+    sql = " UNION ALL ".join(
+        f"SELECT '{name}' AS test, count(*) FILTER (WHERE {cond}) AS n_fail FROM fundamentals"
+        for name, cond in fails.items())
+    _same(jobs.statement_screen_counts(spark, folder), con, sql)
+
+
+def test_input_null_profile(spark, folder, con):
+    got = jobs.input_null_profile(spark, folder).collect()
+    assert got
+    for table in {r.table_name for r in got}:
+        types = {c: t for c, t, *_ in con.sql(f"DESCRIBE {table}").fetchall()}
+        rows = [r for r in got if r.table_name == table]
+        assert {r.column_name for r in rows} == set(types)
+        for r in rows:
+            c = ref._q(r.column_name)
+            nan = f"count(*) FILTER (WHERE isnan({c}))" if types[r.column_name] in ("DOUBLE", "FLOAT") else "0"
+            want = con.sql(f"SELECT count(*), count(*) - count({c}), {nan} FROM {table}").fetchall()[0]
+            assert (r.n_rows, r.n_null, r.n_nan) == tuple(want), (table, r.column_name)
+
+
+def test_taxonomy_overlaps(spark, folder, con):
+    _same(jobs.taxonomy_overlap_report(spark, folder), con, "WITH" + ref._taxonomy_ctes(None) + """,
+        cov AS (SELECT file_name, range_order, ff49,
+                       unnest(range(least(sic_lo, sic_hi), greatest(sic_lo, sic_hi) + 1)) AS sic FROM ranges)
+        SELECT file_name, CAST(sic AS INTEGER) AS sic, count(*) AS n_ranges,
+               arg_min(range_order, range_order) AS winner_order, arg_min(ff49, range_order) AS winner_ff49
+        FROM cov GROUP BY file_name, sic HAVING count(*) >= 2""")
+
+
+def test_unmatched_codes(spark, folder, con):
+    _same(jobs.unmatched_sic_codes(spark, folder), con, BASE_WITH + "," + ref._taxonomy_ctes("codes49.txt") + """,
+        coded AS (SELECT CAST(coalesce(CASE WHEN sich <> 0 THEN sich END, CASE WHEN siccd <> 0 THEN siccd END)
+                         AS INTEGER) AS sic FROM base)
+        SELECT sic, count(*) AS n_rows FROM coded
+        WHERE sic IS NOT NULL AND sic NOT IN (SELECT sic FROM lookup)
+        GROUP BY sic""")

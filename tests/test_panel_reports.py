@@ -146,3 +146,37 @@ def test_firm_panel_long_round_trip(spark, folder, firm_pdf):
             a = None if a is None or (isinstance(a, float) and math.isnan(a)) else a
             b = None if b is None or (isinstance(b, float) and math.isnan(b)) else b
             assert _close(a, b), (row.gvkey, row.datadate, r)
+
+
+def test_ratio_profile(spark, folder):
+    ind = jobs.industry_median_panel(spark, folder).toPandas()
+    got = [r.asDict() for r in jobs.ratio_profile_report(spark, folder).collect()]
+    assert [g["ratio"] for g in got] == RATIO_NAMES
+    for g in got:
+        vals = _values(ind[g["ratio"]])
+        assert g["n_ind"] == len(vals)
+        for p, name in ((0.5, "median"), (0.1, "p10"), (0.9, "p90")):
+            assert _close(g[name], _percentile(vals, p)), (g["ratio"], name)
+
+
+def test_panel_shape_and_summary(spark, folder, firm_pdf):
+    ind = jobs.industry_median_panel(spark, folder).toPandas()
+    shape = jobs.panel_shape_report(spark, folder).collect()
+    assert len(shape) == 1
+    s = shape[0]
+    assert (s.firm_rows, s.firms, s.min_fyear, s.max_fyear) == (
+        len(firm_pdf), firm_pdf.gvkey.nunique(dropna=False), firm_pdf.fyear.min(), firm_pdf.fyear.max())
+    assert (s.industry_rows, s.industries) == (len(ind), ind.ff49.nunique(dropna=False))
+    summary = {r.panel: (r.n_rows, r.n_entities, r.n_years) for r in jobs.panel_build_run_summary(spark, folder).collect()}
+    assert summary == {
+        "firm": (len(firm_pdf), firm_pdf.gvkey.nunique(dropna=False), firm_pdf.fyear.nunique(dropna=False)),
+        "industry": (len(ind), ind.ff49.nunique(dropna=False), ind.fyear.nunique(dropna=False)),
+    }
+
+
+def test_distinct_firms_exact_for_small_groups(spark, folder, firm_pdf):
+    got = {(r.fyear, r.ff49, r.ff49_abbr, r.ff49_desc): r.firms_est
+           for r in jobs.approx_distinct_firms_by_industry_year(spark, folder).collect()}
+    want = {(int(k[0]), int(k[1]), k[2], k[3]): float(g.gvkey.nunique())
+            for k, g in _industry_pdf(firm_pdf).groupby(INDUSTRY_KEY_COLUMNS)}
+    assert got == want
