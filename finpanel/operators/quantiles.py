@@ -36,9 +36,7 @@ DEFAULT_SMALL_GROUP = 50_000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on `keys` with NULL matching NULL; the right side's keys are renamed away."""
-    if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+    """Join on `keys` (at least one) with NULL matching NULL; the right side's keys are renamed away."""
     renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys])
@@ -129,6 +127,10 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     values count (they sort first or last).  For several value columns,
     unpivot them into `keys + [name]` groups first.
     """
+    if not keys:
+        # One group over the whole input: a constant key keeps every join an equi-join.
+        whole = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, accuracy, small_group)
+        return whole.drop("_all")
     rows = df.select(*keys, F.col(value).cast("double").alias("_v"))
     sizes = rows.groupBy(*keys).agg(F.count("_v").alias("_size"))
     sized = _null_safe_join(rows, sizes, keys)

@@ -69,7 +69,10 @@ def test_matches_percentile(spark, accuracy, small_group):
             assert close(g[f"q{i}"], w[f"q{i}"]), (key, probs[i], g[f"q{i}"], w[f"q{i}"])
 
 
-def test_no_keys_is_one_group(spark):
+@pytest.mark.parametrize("small_group", [0, 50_000])
+def test_no_keys_is_one_group(spark, small_group):
     df = spark.createDataFrame([(float(x),) for x in range(1, 102)], "v DOUBLE")
-    row = exact_quantiles(df, [], "v", [0.5, 0.25]).first()
+    got = exact_quantiles(df, [], "v", [0.5, 0.25], accuracy=50, small_group=small_group)
+    assert got.columns == ["n", "q0", "q1"]
+    row = got.first()
     assert row["n"] == 101 and row["q0"] == 51.0 and row["q1"] == 26.0
