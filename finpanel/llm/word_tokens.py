@@ -14,7 +14,7 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-from finpanel.llm.text_scan import WordScanner, ascii_lower
+from finpanel.llm.text_scan import WordScanner, Words, ascii_lower
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 KEPT_WORDS = 1_500_000  # words looked up by hash in one process; beyond it the table starts anew
@@ -88,8 +88,8 @@ class WordTokens:
         self._at = np.insert(self._at, place, at)
         self._length = np.insert(self._length, place, length)
 
-    def _look_up(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row in the tables of each word of the texts, and the words' bounds by text."""
+    def _look_up(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, Words]:
+        """Row in the tables of each word of the texts, and the words."""
         if len(self._keys) > KEPT_WORDS:
             self._forget()
         raw = data.tobytes()
@@ -103,16 +103,17 @@ class WordTokens:
             new = first[~known]
             self._learn(keys[~known], [raw[s:e].decode() for s, e in zip(words.start[new].tolist(), words.end[new].tolist())])
             rows = np.searchsorted(self._keys, keys)
-        return rows[which], words.first
+        return rows[which], words
 
-    def lengths(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number of ids of every word, and the words' bounds by text."""
-        rows, first = self._look_up(data, bounds)
-        return self._length[rows], first
+    def lengths(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of ids of every word, the words' bounds by text, and their first bytes."""
+        rows, words = self._look_up(data, bounds)
+        return self._length[rows], words.first, words.start
 
     def ids(self, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, `end_id` after each text, and their bounds by text."""
-        rows, first = self._look_up(data, bounds)
+        rows, words = self._look_up(data, bounds)
+        first = words.first
         at, length = self._at[rows], self._length[rows]
         at = np.insert(at, first[1:], len(self._pool))
         length = np.insert(length, first[1:], 1)
