@@ -15,6 +15,7 @@ from finpanel.llm.line_duplicates import without_repeated_lines
 from finpanel.llm.near_duplicates import one_of_each_class
 from finpanel.llm.packing import pack_documents
 from finpanel.llm.quality import good_documents
+from finpanel.sources.store import shared_root
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +55,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
-    What stages return is written to a new folder under spark.checkpoint.dir, which all executors share.
+    What stages return is written to a new folder under the shared output folder.
     """
-    base = f"{spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid.uuid4().hex}"
+    base = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{base}/{name}")
