@@ -18,7 +18,7 @@ from finpanel.operators.taxonomy import covered_codes
 
 
 def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    return F.count_if(cond)
 
 
 def distinct_with_nulls(*cols: str) -> Column:
@@ -112,8 +112,9 @@ def overlapping_links(links: DataFrame) -> DataFrame:
     """
     distinct_links = links.select("gvkey", "lpermno", "linkdt", "linkenddt").dropDuplicates()
     bounds = distinct_links.agg(
-        F.least(F.min("linkdt"), F.min("linkenddt")).alias("lo"),
-        F.greatest(F.max("linkdt"), F.max("linkenddt")).alias("hi"),
+        # Without any date in the table all links are open and meet in one year.
+        F.coalesce(F.least(F.min("linkdt"), F.min("linkenddt")), F.make_date(F.lit(1900), F.lit(1), F.lit(1))).alias("lo"),
+        F.coalesce(F.greatest(F.max("linkdt"), F.max("linkenddt")), F.make_date(F.lit(1900), F.lit(1), F.lit(1))).alias("hi"),
     ).withColumn("_one", F.lit(1))
     clipped = distinct_links.withColumn("_one", F.lit(1)).join(
         F.broadcast(bounds), on="_one", how="left"

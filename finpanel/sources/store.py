@@ -8,9 +8,8 @@ each run into a new run folder.  Spark's commit protocol only publishes
 it as absent, and a rerun after a stop writes a complete copy elsewhere.
 
 Default output folders live under the shared folder that the cluster names
-in `spark.checkpoint.dir` (or `finpanel.output.dir` when set; failing both,
-the session's managed-table location), never in a machine-local temporary
-folder.
+in `spark.checkpoint.dir` (or `finpanel.output.dir` when set), never in a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -30,17 +29,11 @@ class PanelMissingError(FileNotFoundError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Shared folder for outputs: `finpanel.output.dir`, else `spark.checkpoint.dir`."""
-    root = spark.conf.get("finpanel.output.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-            "spark.checkpoint.dir", None
-        )
-    if not root:
-        # The session's managed-table location, shared by all executors on a cluster.
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
+    """Shared folder for outputs: `finpanel.output.dir`, else `spark.checkpoint.dir`.
+
+    Both are settings, so a later application finds what an earlier one saved.
+    """
+    root = spark.conf.get("finpanel.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("no shared output folder: set spark.checkpoint.dir or finpanel.output.dir")
     return root.rstrip("/")

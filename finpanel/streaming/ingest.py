@@ -90,7 +90,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, columns=None,
     `<folder>/<name>.parquet` may be a directory that receives new files, or
     a single file inside `folder` (then the folder is watched for files of
     that name).  With `with_arrival`, the file's modification time and path
-    come along as `_arrived` and `_file` (the order in which versions landed).
+    and the row's place in it come along as `_arrived`, `_file` and `_row`
+    (the order in which versions landed).
     """
     path = table_path(folder, name)
     physical = spark.read.parquet(path).schema
@@ -104,8 +105,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, columns=None,
     keep = ()
     if with_arrival:
         raw = raw.withColumn("_arrived", F.col("_metadata.file_modification_time")).withColumn(
-            "_file", F.col("_metadata.file_path"))
-        keep = ("_arrived", "_file")
+            "_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
+        keep = ("_arrived", "_file", "_row")
     return conform(raw, INPUT_SCHEMAS[name], columns, source=name, keep=keep)
 
 
@@ -235,7 +236,7 @@ def upsert_statements(statements_stream: DataFrame, paths: StreamPaths, availabl
                       wait: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Append arriving statement versions to a batch-keyed log (see `current_statements`).
 
-    The stream must carry `_arrived` and `_file` (see `read_stream`).
+    The stream must carry `_arrived`, `_file` and `_row` (see `read_stream`).
     """
     return _start_foreach(statements_stream, batch_log_writer(paths.table), paths, available_now, wait, interval)
 
@@ -244,18 +245,17 @@ def current_statements(spark: SparkSession, paths: StreamPaths, schema: T.Struct
     """Current statement store: the latest arrived version per company, date and format.
 
     Arrival order is the micro-batch, then the landing file's modification
-    time and path; two versions of one key in the same file are ordered by
-    their values, so the choice never depends on task scheduling.
+    time and path, then the row's place in the file.
     """
     log_schema = T.StructType(
         list(schema.fields)
         + [T.StructField("_arrived", T.TimestampType()), T.StructField("_file", T.StringType()),
-           T.StructField(BATCH_COL, T.LongType())]
+           T.StructField("_row", T.LongType()), T.StructField(BATCH_COL, T.LongType())]
     )
     log = spark.read.schema(log_schema).parquet(paths.table)
     values = [c for c in schema.fieldNames() if c not in STATEMENT_KEY]
     best = log.groupBy(*STATEMENT_KEY).agg(
-        F.max(F.struct(BATCH_COL, "_arrived", "_file", *values)).alias("_last")
+        F.max(F.struct(BATCH_COL, "_arrived", "_file", "_row", *values)).alias("_last")
     )
     return best.select(*[F.col(c) if c in STATEMENT_KEY else F.col(f"_last.{c}").alias(c)
                          for c in schema.fieldNames()])

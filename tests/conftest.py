@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    session.conf.set("finpanel.output.dir", str(tmp_path_factory.mktemp("outputs")))
     yield session
 
 

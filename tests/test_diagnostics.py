@@ -8,6 +8,7 @@ import os
 import duckdb
 import pytest
 
+from finpanel.operators import reports
 from finpanel.plans import jobs
 from finpanel.plans import reference_sql as ref
 
@@ -171,3 +172,16 @@ def test_unmatched_codes(spark, folder, con):
         SELECT sic, count(*) AS n_rows FROM coded
         WHERE sic IS NOT NULL AND sic NOT IN (SELECT sic FROM lookup)
         GROUP BY sic""")
+
+
+def test_links_without_any_dates_overlap(spark):
+    links = spark.createDataFrame(
+        [("000001", 1, "LC", "P", None, None), ("000001", 2, "LC", "C", None, None)],
+        "gvkey string, lpermno long, linktype string, linkprim string, linkdt date, linkenddt date",
+    )
+    assert reports.overlapping_links(links).count() == 1
+
+
+def test_null_profile_of_an_empty_table_counts_zero(spark):
+    found = reports.null_profile("empty", spark.createDataFrame([], "a double")).collect()
+    assert found and all(v == 0 for row in found for v in row.asDict().values() if isinstance(v, int) or v is None)

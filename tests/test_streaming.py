@@ -135,3 +135,13 @@ def test_statement_upsert_takes_latest_version(spark, small_dir, landing, paths,
     assert current.groupBy(*keys).count().where("count > 1").count() == 0
     got = current.join(restated.select(*keys), keys, "left_semi").select(*current.columns)
     assert same_rows(got, restated)
+
+
+def test_statement_versions_in_one_file_keep_the_last_row(spark, small_dir, landing, paths, tmp_path):
+    statements = read_input(spark, small_dir, "fundamentals").where("gvkey IS NOT NULL")
+    first = statements.orderBy(*ingest.STATEMENT_KEY).limit(1).withColumn("at", F.lit(9.0))
+    # Made-up versions of one report in one file: the last one has the smallest amount.
+    later = [first.withColumn("at", F.lit(amount)) for amount in (12.0, 3.0)]
+    land(first.union(later[0]).union(later[1]).coalesce(1), landing, "fundamentals")
+    ingest.upsert_statements(ingest.read_stream(spark, landing, "fundamentals", with_arrival=True), paths)
+    assert [r["at"] for r in ingest.current_statements(spark, paths, FUNDAMENTALS).collect()] == [3.0]
