@@ -6,17 +6,19 @@ little however often a shingle repeats. The earliest point of each of the signat
 agrees between two documents with a probability equal to their weighted Jaccard similarity.
 
 Documents that agree on a band of positions share a bucket. In each bucket the likeliest links that
-hold it together are proposed, not all pairs; a large bucket is first split by further positions.
-Proposed links are verified on the texts, and connected documents form a class.
+hold it together are proposed first, not all pairs; a large bucket is dealt into parts of bounded size.
+Proposed links are verified on the texts. Then each bucket proposes the next likeliest links between
+its documents that are still apart, until no likely link between two of them is untried. Connected
+documents form a class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +29,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4
-BUCKET_PART = 500  # documents of a bucket that are compared with each other at a time
+BUCKET_PART = 500  # documents of a bucket that are compared with each other, or with as many others, at a time
+FIRST_TRIES = 4  # links that a document proposes in each comparison with others when it is first found apart
+MORE_TRIES = 8  # times as many in every further round
+BROADCAST_ENDS = 500_000  # most ends of links that are sent to the texts instead of the texts to them
 LEAST_AGREEMENT = 0.6  # share of equal positions below which a link isn't verified: 5 standard errors under SIMILARITY
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -107,29 +112,93 @@ def spanning_links(sketches: np.ndarray) -> Iterator[tuple[int, int, float]]:
         best, parent = np.where(closer, share, best), np.where(closer, added, parent)
 
 
-def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each bucket part; rows come sorted by part."""
+def links_apart(sketches: np.ndarray, component: np.ndarray, seeks: np.ndarray, sought: np.ndarray, most: int) -> Iterator[tuple[int, int, bool]]:
+    """The `most` likeliest links from each seeking row to sought rows of other components.
 
-    def links(run: list[tuple]) -> Iterator[tuple[int, int]]:
-        if len(run) > 1:
-            sketches = np.frombuffer(b"".join([r[1] for r in run]), np.uint8).reshape(len(run), -1)
-            for a, b, share in spanning_links(sketches):
-                if share >= LEAST_AGREEMENT:
-                    yield run[a][0], run[b][0]
+    The third value tells that the row has further likely links.
+    """
+    others = np.flatnonzero(sought)
+    for row in np.flatnonzero(seeks):
+        apart = others[component[others] != component[row]]
+        share = (sketches[apart] == sketches[row]).mean(axis=1)
+        likely = np.flatnonzero(share >= LEAST_AGREEMENT)
+        for k in likely[np.argsort(-share[likely], kind="stable")[:most]]:
+            yield int(row), int(apart[k]), len(likely) > most
+
+
+def _in_parts(rows: DataFrame, links: Callable[[pa.Table, np.ndarray], Iterator[tuple[int, int, bool]]]) -> DataFrame:
+    """`a` < `b` and `more` of the links that `links` finds among the rows (and their sketches) of each key and part."""
+
+    def found(run: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(run)
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
+        node = table["node"].to_numpy()
+        pairs = np.array(list(links(table, sketches)), np.int64).reshape(-1, 3)
+        ends = [node[pairs[:, 0]], node[pairs[:, 1]]]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends)), pa.array(pairs[:, 2] > 0)], names=["a", "b", "more"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, current = [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key, part = batch["key"].to_numpy(), batch["part"].to_numpy()
+            cuts = [0, *(np.flatnonzero((np.diff(key) != 0) | (np.diff(part) != 0)) + 1).tolist(), batch.num_rows]
+            for low, high in zip(cuts, cuts[1:]):
+                if waiting and (key[low], part[low]) != current:
+                    yield found(waiting)
+                    waiting = []
+                current = key[low], part[low]
+                waiting.append(batch.slice(low, high - low))
+        if waiting:
+            yield found(waiting)
+
+    dealt = rows.repartition("key", "part").sortWithinPartitions("key", "part", "node")
+    return dealt.mapInArrow(run, "a long, b long, more boolean").where("a < b").groupBy("a", "b").agg(F.max("more").alias("more"))
+
+
+def _dealt(size: str) -> tuple[Column, Column]:
+    """The part of its bucket that a document is dealt into, and the number of parts, for `size` documents."""
+    parts = F.ceil(F.col(size) / BUCKET_PART).cast("long")
+    return F.pmod(F.xxhash64("node", "key"), parts), parts
+
+
+def _first_links(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links of a tree through every part of each bucket."""
+
+    def tree(table: pa.Table, rows: np.ndarray) -> Iterator[tuple[int, int, bool]]:
+        return ((a, b, False) for a, b, share in spanning_links(rows) if share >= LEAST_AGREEMENT)
+
+    part, _ = _dealt("size")
+    return _in_parts(members.select("node", "key", part.alias("part")).join(sketches, "node"), tree)
+
+
+def _next_links(members: DataFrame, sketches: DataFrame, components: DataFrame, most: int) -> DataFrame:
+    """The likeliest links between documents of a bucket that are in different components.
+
+    At least one end of each is outside the bucket's largest component. Only such documents seek others,
+    all of the bucket; parts of those that seek meet every part of the bucket.
+    """
+    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    counted = placed.groupBy("key", "component").count().groupBy("key")
+    largest = counted.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"))
+    largest = largest.where("largest.count < all").select("key", F.col("largest.component").alias("main"), (F.col("all") - F.col("largest.count")).alias("outside"))
+    apart = placed.join(largest, "key").withColumn("seeks", F.col("component") != F.col("main")).join(sketches, "node")
+    (own, parts), (seeking_part, seeking_parts) = _dealt("size"), _dealt("outside")
 
-    def out(found: list[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+    def cells(first: Column, last: Column, cell: Callable[[Column], Column], seeks: bool) -> Column:
+        return F.transform(F.sequence(first, last), lambda k: F.struct(cell(k).alias("part"), F.lit(seeks).alias("seeking")))
 
-    run, current = [], None
-    for batch in batches:
-        found = []
-        for key, part, node, sketch in zip(*(batch[c].to_pylist() for c in ("key", "part", "node", "sketch"))):
-            if (key, part) != current:
-                found.extend(links(run))
-                run, current = [], (key, part)
-            run.append((node, sketch))
-        yield out(found)
-    yield out(list(links(run)))
+    zero = F.lit(0).cast("long")
+    sought = cells(zero, seeking_parts - 1, lambda k: k * parts + own, False)
+    seeking = cells(zero, parts - 1, lambda k: seeking_part * parts + k, True)
+    rows = apart.select("key", "node", "component", "sketch", F.inline(F.when(F.col("seeks"), F.concat(seeking, sought)).otherwise(sought)))
+
+    def between(table: pa.Table, rows: np.ndarray) -> Iterator[tuple[int, int, bool]]:
+        seeks = table["seeking"].to_numpy()
+        return links_apart(rows, table["component"].to_numpy(), seeks, ~seeks, most)
+
+    return _in_parts(rows, between)
 
 
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -151,6 +220,33 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(similar))
 
 
+def _verified(links: DataFrame, docs: DataFrame) -> DataFrame:
+    """The links (stored) whose texts are similar."""
+    ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
+    if 2 * links.count() <= BROADCAST_ENDS:
+        ends = F.broadcast(ends)
+    ends = docs.join(ends, "doc_id")
+    texts = ends.groupBy("a", "b").agg(*[F.min(F.when(F.col("doc_id") == F.col(x), F.col("text"))).alias(f"text_{x}") for x in "ab"])
+    return texts.mapInArrow(_verify, "a long, b long").checkpoint()
+
+
+def _components(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """`node` and `component` of the documents that similar ones of their buckets connect with a smaller id."""
+    tried = _first_links(members, sketches).checkpoint()
+    components = connected_components(_verified(tried, docs))
+    most = FIRST_TRIES
+    while True:
+        found = _next_links(members, sketches, components, most).checkpoint()
+        new = found.join(tried, ["a", "b"], "left_anti").checkpoint()
+        similar = _verified(new, docs)
+        if not similar.isEmpty():
+            components = connected_components(similar.union(components.toDF("a", "b")))
+        if found.where("more").isEmpty():
+            return components
+        tried = tried.union(new).checkpoint()
+        most *= MORE_TRIES
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """`doc_id` and `class_id` of every row of docs; a class is named by its smallest id.
 
@@ -170,18 +266,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     worded = signed.where("doc_id IS NOT NULL AND content_1 IS NOT NULL")
     nodes = worded.groupBy(*content).agg(F.min("doc_id").alias("node"))
 
-    distinct_texts = worded.join(nodes, content).where("doc_id = node").select("node", "bands", "sketch")
-    rows = distinct_texts.select("node", F.explode("bands").alias("key"), "sketch")
+    distinct_texts = worded.join(nodes.withColumn("doc_id", F.col("node")), [*content, "doc_id"]).dropDuplicates([*content, "node"])
+    rows = distinct_texts.select("node", F.explode("bands").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    split = F.pmod(F.xxhash64(F.substring("sketch", 1, 2)), F.ceil(F.col("size") / BUCKET_PART))
-    buckets = rows.join(shared, "key").select("key", F.when(F.col("size") > BUCKET_PART, split).otherwise(0).alias("part"), "node", "sketch")
-    buckets = buckets.repartition("key", "part").sortWithinPartitions("key", "part", "node")
-    proposed = buckets.mapInArrow(_propose, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-
-    ends = proposed.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id")).join(docs, "doc_id")
-    texts = ends.groupBy("a", "b").agg(*[F.min(F.when(F.col("doc_id") == F.col(x), F.col("text"))).alias(f"text_{x}") for x in "ab"])
-    links = texts.mapInArrow(_verify, "a long, b long")
-    components = connected_components(links)
+    members = rows.join(shared, "key").checkpoint()
+    sketches = distinct_texts.join(members.select("node").distinct(), "node", "left_semi").select("node", "sketch").checkpoint()
+    components = _components(members, sketches, docs)
 
     named = nodes.join(components, "node", "left").select(*content, F.coalesce("component", "node").alias("class_id"))
     return signed.join(named, content, "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -86,6 +86,24 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, empty, te
     assert kept.columns == docs.columns
 
 
+def test_thousands_of_near_copies_form_one_class(spark):
+    # Near copies of one text, made up for the test: each has one word of its own, at its own place.
+    base = prose(11, 200).split()
+    rows = [(k, " ".join([*base[: k % 200], f"own{k}", *base[k % 200 + 1 :]])) for k in range(3000)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.class_id for r in found.collect()} == {0}
+
+
+def test_parts_of_a_bucket_meet_in_the_rounds_after_the_first(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_PART", 2)
+    monkeypatch.setattr(near_duplicates, "FIRST_TRIES", 1)
+    base = prose(12, 200).split()
+    # A chain of texts, made up for the test: only neighbours are similar enough.
+    chain = [" ".join([*(f"n{k}" for k in range(i * 15)), *base[i * 15 :]]) for i in range(9)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string"))
+    assert {r.class_id for r in found.collect()} == {0}
+
+
 def test_signatures_agree_as_often_as_multisets_overlap():
     rng = np.random.default_rng(3)
     hashes = rng.integers(0, 2**63, 300).astype(np.uint64)
