@@ -86,6 +86,17 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, empty, te
     assert kept.columns == docs.columns
 
 
+def test_a_failed_link_is_replaced_by_the_next_likeliest(spark):
+    # Texts made up for the test: the signature of the last looks closer to the first, but only the second is similar enough.
+    pick = random.Random(785)
+    second = [f"w{pick.randrange(10**6)}" for _ in range(300)]
+    first = [*second[:297], *(f"a785x{k}" for k in range(3))]
+    last = [*(f"x785x{k}" for k in range(32)), *second[32:]]
+    rows = [(k, " ".join(t)) for k, t in enumerate((first, second, last))]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.class_id for r in found.collect()} == {0}
+
+
 def test_thousands_of_near_copies_form_one_class(spark):
     # Near copies of one text, made up for the test: each has one word of its own, at its own place.
     base = prose(11, 200).split()
