@@ -14,6 +14,7 @@ documents form a class.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finpanel.llm.components import connected_components
-from finpanel.llm.text_scan import mix, plain_words, scan_texts, shingles, text_bytes
+from finpanel.llm.text_scan import int_lists, mix, plain_words, scan_texts, shingles, text_bytes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -80,21 +81,27 @@ def _bags(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _sign(data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-    """Content key (two numbers, equal for equal multisets), band keys and one byte of each position."""
+    """Content key (two numbers, equal for equal multisets), band keys and one byte of each position.
+
+    A text without words has the key of its bytes and no bands.
+    """
     hashes, document = _bags(data, bounds)
     n = len(bounds) - 1
     first = np.searchsorted(document, np.arange(n + 1))
     sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(k)), dtype=np.uint64)]) for k in (1, 2)]
-    content = [pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64), mask=first[1:] == first[:-1]) for s in sums]
+    content = np.stack([s[first[1:]] - s[first[:-1]] for s in sums])
+    worded = first[1:] > first[:-1]
+    for k in np.flatnonzero(~worded):
+        content[:, k] = np.frombuffer(hashlib.blake2b(data[bounds[k] : bounds[k + 1]].tobytes(), digest_size=16).digest(), np.uint64)
     _, at, times = np.unique(mix(hashes + document.astype(np.uint64) * _STEP), return_index=True, return_counts=True)
     signature = bag_minhash(hashes[at], times, document[at], n, BANDS * BAND_ROWS)
     positions = mix(signature.view(np.uint32).astype(np.uint64))
     bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], n, axis=0)
     for k in range(BAND_ROWS):
         bands = mix(bands * _STEP + positions[:, k::BAND_ROWS])
-    keys = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(bands.view(np.int64).ravel()))
+    keys = int_lists(bands[worded].view(np.int64).ravel(), np.concatenate([[0], np.cumsum(worded * BANDS)]))
     sketch = pa.array([row.tobytes() for row in (positions & np.uint64(255)).astype(np.uint8)], pa.binary())
-    return [*content, keys, sketch]
+    return [*content.view(np.int64), keys, sketch]
 
 
 def spanning_links(sketches: np.ndarray) -> Iterator[tuple[int, int, float]]:
@@ -252,7 +259,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Texts of one class are connected by weighted Jaccard similarities of at least SIMILARITY over runs
     of SHINGLE_WORDS words (a shorter text is one run). Case of ASCII letters and marks between words
-    don't count. A text without words is a class of its own. Rows with equal ids count as one
+    don't count. Texts without words are of one class if they are equal; null counts as empty. Rows with equal ids count as one
     document; a row without an id takes no part and gets no class. The id column holds whole numbers.
     Other columns are not read.
     """
@@ -263,10 +270,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     )
     signed = scan_texts(docs, "text", fields, _sign, ["doc_id"]).checkpoint()
     content = ["content_1", "content_2"]
-    worded = signed.where("doc_id IS NOT NULL AND content_1 IS NOT NULL")
-    nodes = worded.groupBy(*content).agg(F.min("doc_id").alias("node"))
+    known = signed.where("doc_id IS NOT NULL")
+    nodes = known.groupBy(*content).agg(F.min("doc_id").alias("node"))
 
-    distinct_texts = worded.join(nodes.withColumn("doc_id", F.col("node")), [*content, "doc_id"]).dropDuplicates([*content, "node"])
+    distinct_texts = known.join(nodes.withColumn("doc_id", F.col("node")), [*content, "doc_id"]).dropDuplicates([*content, "node"])
     rows = distinct_texts.select("node", F.explode("bands").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = rows.join(shared, "key").checkpoint()
@@ -274,7 +281,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     components = _components(members, sketches, docs)
 
     named = nodes.join(components, "node", "left").select(*content, F.coalesce("component", "node").alias("class_id"))
-    return signed.join(named, content, "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    return signed.join(named, content, "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:

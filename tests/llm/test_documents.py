@@ -75,7 +75,8 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, empty, te
     for a in texts:
         for b in texts:
             either = sum((bags[a] | bags[b]).values())
-            if a < b and either and sum((bags[a] & bags[b]).values()) / either >= 0.8:
+            alike = sum((bags[a] & bags[b]).values()) / either >= 0.8 if either else (texts[a] or "") == (texts[b] or "")
+            if a < b and alike:
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs.union(docs)).collect()}
@@ -86,6 +87,13 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, empty, te
     assert kept.columns == docs.columns
 
 
+def test_exact_copies_leave_one_emptied_text(spark):
+    text = f"{prose(13, 20)}\n{prose(14, 20)}"
+    docs = spark.createDataFrame([(k, text) for k in range(30)], "doc_id long, text string")
+    freed = line_duplicates.without_repeated_lines(docs)
+    assert sorted(tuple(r) for r in near_duplicates.one_of_each_class(freed).collect()) == [(0, text), (1, "")]
+
+
 def test_a_failed_link_is_replaced_by_the_next_likeliest(spark):
     # Texts made up for the test: the signature of the last looks closer to the first, but only the second is similar enough.
     pick = random.Random(785)
