@@ -132,13 +132,13 @@ def test_signatures_agree_as_often_as_multisets_overlap():
 
 
 def test_repeated_lines_match_an_earlier_line(docs, empty, texts):
-    lines = [(k, i, set(re.findall(r"[^\W_]+", x.lower()))) for k in sorted(texts) if texts[k] for i, x in enumerate(texts[k].split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= 5]
+    lines = [(k, i, set(words(x))) for k in sorted(texts) if texts[k] for i, x in enumerate(texts[k].split("\n"))]
+    lines = [x for x in lines if x[2]]
     want = {(a, i) for n, (a, i, w) in enumerate(lines) if any(len(w & v) / len(w | v) >= 0.8 for _, _, v in lines[:n])}
     assert {tuple(r) for r in line_duplicates.repeated_lines(docs).collect()} == want
     assert line_duplicates.repeated_lines(empty).count() == 0
     freed = {r.doc_id: r.text for r in line_duplicates.without_repeated_lines(docs).collect()}
-    assert freed[22] == "" and freed[3] is None and freed[21].endswith("short line here") and freed[20] == texts[20]
+    assert freed[22] == "" and freed[3] is None and freed[21] == texts[21].split("\n")[0] and freed[20] == texts[20]
 
 
 def test_benchmark_windows_are_found_wherever_they_occur(spark, docs, empty, texts):
