@@ -233,6 +233,14 @@ def test_licence_notices(spark, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_licence_texts_and_headers_within_longer_documents(spark):
+    known = licences.all_templates()
+    rows = [(k, f"{prose(1, 40)}\n{known[name][-1]}\n{prose(2, 40)}") for k, name in enumerate(("MIT", "BSD-3-Clause", "GPL-3.0"))]
+    rows += [(3, f"{prose(3, 40)}\n{known['Apache-2.0'][-2]}\n{prose(4, 40)}"), (4, f"{prose(5, 40)}\nLicensed under the MIT License.")]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [{x.licence for x in r.licences} for r in sorted(found)] == [{"MIT"}, {"BSD-3-Clause"}, {"GPL-3.0"}, {"Apache-2.0"}, {"MIT"}]
+
+
 def test_token_counts_after_edits_equal_a_new_count(spark, texts):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     pick = random.Random(5)
