@@ -3,9 +3,8 @@
 Means are `avg` (hash aggregate, partial and final).  Exact medians and
 quantiles of firm rows come from `quantiles.exact_quantiles`: the same
 values as Spark's `percentile` (linear interpolation at position q(n-1)),
-computed from mergeable aggregates only, so an industry-year holding a
-large share of the rows is combined inside every scan task and never
-gathered whole into one.  NULLs are skipped; +Inf and -Inf count as
+from values sorted over all partitions, so an industry-year holding a
+large share of the rows is never gathered whole into one task.  NULLs are skipped; +Inf and -Inf count as
 values, and a non-finite aggregate (Inf, or NaN from Inf - Inf) becomes
 NULL afterwards.
 
@@ -41,7 +40,6 @@ def industry_panel(firm: DataFrame, beg_yr: int, end_yr: int, aggregate: str = "
 
     Labels are group keys, so an industry number with two label pairs gives
     two rows.  Rows are ordered by fyear, ff49.  No NaN or infinity remains.
-    Medians scan `firm` more than once: pass a saved or checkpointed panel.
     """
     check_aggregate(aggregate)
     ratios = RATIO_NAMES if ratios is None else ratios
@@ -196,7 +194,7 @@ def ratio_profile(panel: DataFrame, ratios: list[str] | None = None,
 def group_quantiles(firm: DataFrame, keys: list[str], ratios: list[str] | None = None) -> DataFrame:
     """p10, p50, p90 and count of every ratio within every group, non-finite results NULL.
 
-    Exact, from mergeable aggregates (see `quantiles.exact_quantiles`); a
+    Exact (see `quantiles.exact_quantiles`); a
     (group, ratio) without values has NULL quantiles and count 0.
     """
     ratios = RATIO_NAMES if ratios is None else ratios

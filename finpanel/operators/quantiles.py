@@ -1,139 +1,47 @@
-"""Exact quantiles per group that never hold a whole group in one task.
+"""Exact quantiles per group, whatever its size.
 
-Spark's `percentile` is exact, but its final step merges every distinct
-value of a group into one task; a group holding a large share of the rows
-would have to fit there.  `exact_quantiles` gets the same numbers from
-mergeable aggregates only:
-
-1. One partial aggregate per group: the count n and a `percentile_approx`
-   sketch (rank error at most n/A for accuracy A) read at p - 3/A and
-   p + 3/A for each wanted p.  These two values bracket the exact order
-   statistics that the quantile needs.
-2. A second partial aggregate per group: how many values lie below the
-   lower bracket and on each bracket, and the list of values strictly
-   inside it (about 6n/A of them; repeated bracket values are only
-   counted, never listed).
-3. The order statistics are picked from those pieces and interpolated the
-   way `percentile` does it: position p(n-1), and
-   (hi - pos) * v[lo] + (pos - lo) * v[hi] between different values.
-
-Groups of at most `small_group` values skip all this and use `percentile`
-directly: its value map is then bounded by that size.  Should a bracket
-ever miss its rank, that group alone falls back to `percentile`, so the
-result is exact in every case.  The input is scanned more than once: pass a
-saved or checkpointed table.
+Equal values are counted first, inside every scan task.  `ranks.ranked_values`
+then ranks the distinct values, and the order statistics that a quantile lies
+between are picked by their ranks.  The result is that of Spark's `percentile`,
+which would gather all distinct values of a group in one task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-DEFAULT_SMALL_GROUP = 50_000
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on `keys` (at least one) with NULL matching NULL; the right side's keys are renamed away."""
-    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys])
-    joined = left.join(renamed, cond, how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_rk_{k}" for k in keys])
-
-
-def _order_stat(rank: str, i: int) -> Column:
-    """Value at the 0-based rank in column `rank`, from the pieces of quantile `i` (NULL outside the bracket)."""
-    lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-    below, at_lo, at_hi, size = F.col(f"_below{i}"), F.col(f"_atlo{i}"), F.col(f"_athi{i}"), F.col(f"_size{i}")
-    j = F.col(rank) - below
-    return (
-        F.when(j < 0, F.lit(None).cast("double"))
-        .when(j < at_lo, lo)
-        .when(j < at_lo + size, F.element_at(F.col(f"_in{i}"), (j - at_lo + 1).cast("int")))
-        .when(j < at_lo + size + at_hi, hi)
-    )
-
+from finpanel.operators.ranks import ranked_values
 
-def _percentile_groups(rows: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.count("_v").cast("bigint").alias("n"),
-        F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q"),
-    ).select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
 
-
-def _bracketed_groups(rows: DataFrame, keys: list[str], probs: list[float], accuracy: int) -> DataFrame:
-    margin = 3.0 / accuracy
-    brackets = [b for p in probs for b in (max(0.0, p - margin), min(1.0, p + margin))]
-    sketch = rows.groupBy(*keys).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", brackets, accuracy).alias("_b"),
-    )
-    v = F.col("_v")
-    pieces = [F.first("_n").alias("_n"), F.first("_b").alias("_b")]
-    for i in range(len(probs)):
-        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        pieces += [
-            F.count_if(v < lo).alias(f"_below{i}"),
-            F.count_if(v == lo).alias(f"_atlo{i}"),
-            F.count_if((v == hi) & (hi != lo)).alias(f"_athi{i}"),
-            F.collect_list(F.when((v > lo) & (v < hi), v)).alias(f"_in{i}"),
-        ]
-    # The sketch has one row per group; the planner broadcasts it when it is small.
-    counted = _null_safe_join(rows, sketch, keys).groupBy(*keys).agg(*pieces).withColumns(
-        {f"_in{i}": F.array_sort(f"_in{i}") for i in range(len(probs))})
-
-    # The pick is done in steps of plain columns, which keeps every expression small.
-    n = F.col("_n")
-    steps = counted.withColumns({f"_size{i}": F.size(f"_in{i}") for i in range(len(probs))})
-    steps = steps.withColumns({
-        name: expr for i, p in enumerate(probs) for name, expr in (
-            (f"_pos{i}", F.lit(p) * (n - 1).cast("double")),
-            (f"_rlo{i}", F.floor(F.lit(p) * (n - 1).cast("double"))),
-            (f"_rhi{i}", F.ceil(F.lit(p) * (n - 1).cast("double"))),
-        )
-    })
-    steps = steps.withColumns({
-        name: expr for i in range(len(probs)) for name, expr in (
-            (f"_vlo{i}", _order_stat(f"_rlo{i}", i)),
-            (f"_vhi{i}", _order_stat(f"_rhi{i}", i)),
-        )
-    })
-    quantiles, founds = [], []
-    for i in range(len(probs)):
-        pos, rlo, rhi, vlo, vhi = (F.col(f"_{x}{i}") for x in ("pos", "rlo", "rhi", "vlo", "vhi"))
-        quantiles.append(
-            F.when(n == 0, F.lit(None).cast("double"))
-            .when((rlo == rhi) | (vlo == vhi), vlo)
-            .otherwise((rhi - pos) * vlo + (pos - rlo) * vhi)
-            .alias(f"q{i}")
-        )
-        founds.append((n == 0) | (vlo.isNotNull() & vhi.isNotNull()))
-    picked = steps.select(
-        *keys, n.cast("bigint").alias("n"), *quantiles, reduce(lambda a, b: a & b, founds).alias("_found"))
-    found = picked.where("_found").drop("_found")
-    missed = picked.where(~F.col("_found")).select(*keys)
-    return found.unionByName(_percentile_groups(_null_safe_join(rows, missed, keys, "left_semi"), keys, probs))
-
-
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY, small_group: int = DEFAULT_SMALL_GROUP) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
     """Exact quantiles of `value` per group of `keys`: keys, n, q0 .. q(k-1).
 
     One row per group present in `df`; NULL values are skipped, and a group
     whose values are all NULL has n = 0 and NULL quantiles.  Infinite
-    values count (they sort first or last).  For several value columns,
-    unpivot them into `keys + [name]` groups first.
+    values count (they sort first or last).  A quantile p lies at position
+    p(n-1) between the ordered values.  For several value columns, unpivot
+    them into `keys + [name]` groups first.  The input is scanned once.
     """
     if not keys:
-        # One group over the whole input: a constant key keeps every join an equi-join.
-        whole = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, accuracy, small_group)
-        return whole.drop("_all")
+        return exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs).drop("_all")
     rows = df.select(*keys, F.col(value).cast("double").alias("_v"))
-    sizes = rows.groupBy(*keys).agg(F.count("_v").alias("_size"))
-    sized = _null_safe_join(rows, sizes, keys)
-    small = sized.where(F.col("_size") <= small_group).drop("_size")
-    large = sized.where(F.col("_size") > small_group).drop("_size")
-    return _percentile_groups(small, keys, probs).unionByName(_bracketed_groups(large, keys, probs, accuracy))
+    ranked = ranked_values(rows.groupBy(*keys, "_v").agg(F.count("_v").alias("_n")), keys, "_v", "_n")
+    first, last = F.col("smaller"), F.col("smaller") + F.col("_n") - 1
+
+    def place(p: float):
+        return F.lit(p) * (F.col("total") - 1)
+
+    def at(rank):
+        return F.max(F.when((first <= rank) & (rank <= last), F.col("_v")))
+
+    picked = ranked.groupBy(*keys).agg(
+        F.max("total").alias("total"),
+        *[at(F.floor(place(p))).alias(f"_low{i}") for i, p in enumerate(probs)],
+        *[at(F.ceil(place(p))).alias(f"_high{i}") for i, p in enumerate(probs)],
+    )
+    out = []
+    for i, p in enumerate(probs):
+        low, high, share = F.col(f"_low{i}"), F.col(f"_high{i}"), place(p) - F.floor(place(p))
+        out.append(F.when(low == high, low).otherwise((1 - share) * low + share * high).alias(f"q{i}"))
+    return picked.select(*keys, F.col("total").alias("n"), *out)

@@ -58,10 +58,12 @@ def price_window(beg_yr: int, end_yr: int) -> tuple[dt.date, dt.date]:
     return dt.date(beg_yr - 1, 1, 1), dt.date(end_yr + 1, 12, 31)
 
 
-def common_stock_prices(security_month: DataFrame, beg_yr: int, end_yr: int) -> DataFrame:
+def common_stock_prices(security_month: DataFrame, beg_yr: int, end_yr: int,
+                        more: tuple[str, ...] = ()) -> DataFrame:
     """Monthly rows of ordinary common stock of US companies inside the padded window.
 
-    Removes prices, not firms: the later price join is a left join.
+    Removes prices, not firms: the later price join is a left join.  `more`
+    names further columns to keep.
     """
     lo, hi = price_window(beg_yr, end_yr)
     cond = (
@@ -69,7 +71,7 @@ def common_stock_prices(security_month: DataFrame, beg_yr: int, end_yr: int) ->
         & F.col("issuertype").isin(*COMMON_STOCK_ISSUER_TYPES)
         & F.col("mthcaldt").between(F.lit(lo), F.lit(hi))
     )
-    return security_month.where(cond).select(*PRICE_COLUMNS)
+    return security_month.where(cond).select(*PRICE_COLUMNS, *more)
 
 
 def primary_links(link_history: DataFrame) -> DataFrame:

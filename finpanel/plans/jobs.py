@@ -22,7 +22,7 @@ from finpanel.constants import (
     RATIO_NAMES,
 )
 from finpanel.functions.arithmetic import ratio_divide
-from finpanel.operators import aggregation, linking, ratio_models, ratios, reports, taxonomy
+from finpanel.operators import aggregation, linking, matching, ratio_models, ratios, reports, taxonomy
 from finpanel.plans import comparison, panel_build
 from finpanel.sources import store
 from finpanel.sources.tables import read_input, table_path
@@ -183,20 +183,28 @@ def _saved_firm(spark: SparkSession, name: str, folder: str,
     return store.read_firm_panel(spark, out)
 
 
+def _save_firm(spark: SparkSession, name: str, panel: DataFrame) -> DataFrame:
+    """The job's saved firm panel, replaced by `panel` and read back."""
+    root = store.default_output_dir(spark, name) + "/firm_panel"
+    return store.read_firm_panel(spark, store.save_firm_version(spark, root, panel))
+
+
+def _save_industry(spark: SparkSession, name: str, panel: DataFrame) -> DataFrame:
+    """The job's saved industry panel, replaced by `panel` and read back."""
+    root = store.default_output_dir(spark, name) + "/industry_panel"
+    return store.read_industry_panel(spark, store.save_industry_version(spark, root, panel))
+
+
 def firm_ratio_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the firm panel, save it partitioned by fyear, return the saved rows."""
-    out = store.new_run_dir(spark, "firm_ratio_panel") + "/firm_panel"
-    store.write_firm_panel(_firm(spark, folder), out)
-    return store.read_firm_panel(spark, out).orderBy("gvkey", "datadate")
+    """Build the firm panel, save it partitioned by fyear in place of an earlier one, return the saved rows."""
+    return _save_firm(spark, "firm_ratio_panel", _firm(spark, folder)).orderBy("gvkey", "datadate")
 
 
 def _industry_job(spark: SparkSession, folder: str, name: str, aggregate: str,
                   taxonomy_file: str = DEFAULT_TAXONOMY_FILE) -> DataFrame:
     aggregation.check_aggregate(aggregate)
-    out = store.new_run_dir(spark, name) + "/industry_panel"
     panel = aggregation.industry_panel(_saved_firm(spark, name, folder, taxonomy_file), BEG, END, aggregate)
-    store.write_industry_panel(panel, out)
-    return store.read_industry_panel(spark, out).orderBy("fyear", "ff49")
+    return _save_industry(spark, name, panel).orderBy("fyear", "ff49")
 
 
 def industry_median_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,66 +220,66 @@ def custom_taxonomy_firm_panel(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_input(spark, folder, "taxonomy_lines")
     ranges = taxonomy.parse_ranges(lines).where(F.col("file_name") == ALTERNATE_TAXONOMY_FILE)
     panel = panel_build.firm_ratio_panel(spark, folder, BEG, END, ranges=ranges)
-    out = store.new_run_dir(spark, "custom_taxonomy_firm_panel") + "/firm_panel"
-    store.write_firm_panel(panel, out)
-    return store.read_firm_panel(spark, out).orderBy("gvkey", "datadate")
+    return _save_firm(spark, "custom_taxonomy_firm_panel", panel).orderBy("gvkey", "datadate")
 
 
 def custom_taxonomy_industry_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Both panels under the alternate taxonomy (mean aggregate); returns the industry panel."""
     lines = read_input(spark, folder, "taxonomy_lines")
     ranges = taxonomy.parse_ranges(lines).where(F.col("file_name") == ALTERNATE_TAXONOMY_FILE)
-    out = store.new_run_dir(spark, "custom_taxonomy_industry_panel")
-    firm = panel_build.firm_ratio_panel(spark, folder, BEG, END, ranges=ranges)
-    store.write_firm_panel(firm, out + "/firm_panel")
-    saved_firm = store.read_firm_panel(spark, out + "/firm_panel")
-    store.write_industry_panel(aggregation.industry_panel(saved_firm, BEG, END, "mean"), out + "/industry_panel")
-    return store.read_industry_panel(spark, out + "/industry_panel").orderBy("fyear", "ff49")
+    name = "custom_taxonomy_industry_panel"
+    firm = _save_firm(spark, name, panel_build.firm_ratio_panel(spark, folder, BEG, END, ranges=ranges))
+    return _save_industry(spark, name, aggregation.industry_panel(firm, BEG, END, "mean")).orderBy("fyear", "ff49")
 
 
-def build_and_save_panels(spark: SparkSession, folder: str, out_dir: str,
-                          beg_yr: int = BEG, end_yr: int = END, aggregate: str = "median") -> tuple[str, str]:
-    """The project's entry run: build both panels and save them under out_dir.
+def build_and_save_panels(spark: SparkSession, folder: str, out_dir: str, beg_yr: int = BEG,
+                          end_yr: int = END, aggregate: str = "median") -> tuple[DataFrame, DataFrame]:
+    """The project's entry run: build both panels, save them under out_dir and return the saved rows.
 
     The firm panel is written first; the industry panel is aggregated from
     the written firm panel, so the firm plan runs once and lineage is cut.
-    `out_dir` must not hold earlier panels: nothing is overwritten.
+    Panels saved there earlier are replaced for all later readers.
     """
     aggregation.check_aggregate(aggregate)
-    firm_path, ind_path = out_dir.rstrip("/") + "/firm_panel", out_dir.rstrip("/") + "/industry_panel"
-    store.write_firm_panel(panel_build.firm_ratio_panel(spark, folder, beg_yr, end_yr), firm_path)
-    firm = store.read_firm_panel(spark, firm_path)
-    store.write_industry_panel(aggregation.industry_panel(firm, beg_yr, end_yr, aggregate), ind_path)
-    return firm_path, ind_path
+    out = out_dir.rstrip("/")
+    panel = panel_build.firm_ratio_panel(spark, folder, beg_yr, end_yr)
+    firm = store.read_firm_panel(spark, store.save_firm_version(spark, f"{out}/firm_panel", panel))
+    industry = aggregation.industry_panel(firm, beg_yr, end_yr, aggregate)
+    saved = store.save_industry_version(spark, f"{out}/industry_panel", industry)
+    return firm, store.read_industry_panel(spark, saved)
 
 
-def panel_build_run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    out = store.new_run_dir(spark, "panel_build_run_summary")
-    firm_path, ind_path = build_and_save_panels(spark, folder, out)
-    return comparison.run_summary(store.read_firm_panel(spark, firm_path), store.read_industry_panel(spark, ind_path))
+def read_saved_panels(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The firm and the industry panel last saved under out_dir; fails before any work if either is absent."""
+    out = out_dir.rstrip("/")
+    paths = [store.require_current(spark, f"{out}/{name}_panel", f"{name} panel") for name in ("firm", "industry")]
+    return store.read_firm_panel(spark, paths[0]), store.read_industry_panel(spark, paths[1])
 
 
-def _saved_panels(spark: SparkSession, name: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    out = store.new_run_dir(spark, name)
-    firm_path, ind_path = build_and_save_panels(spark, folder, out)
-    return store.read_firm_panel(spark, firm_path), store.read_industry_panel(spark, ind_path)
+def panel_build_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    out = store.default_output_dir(spark, "panel_build_run_summary")
+    return comparison.run_summary(*build_and_save_panels(spark, folder, out))
 
 
 def panel_shape_report(spark: SparkSession, folder: str) -> DataFrame:
-    firm, ind = _saved_panels(spark, "panel_shape_report", folder)
-    return comparison.panel_shape(firm, ind)
+    """Save both panels, then report the shape of what was saved."""
+    out = store.default_output_dir(spark, "panel_shape_report")
+    build_and_save_panels(spark, folder, out)
+    return comparison.panel_shape(*read_saved_panels(spark, out))
 
 
 def ratio_profile_report(spark: SparkSession, folder: str) -> DataFrame:
-    _, ind = _saved_panels(spark, "ratio_profile_report", folder)
-    return aggregation.ratio_profile(ind)
+    """Save both panels, then profile the ratios of the saved industry panel."""
+    out = store.default_output_dir(spark, "ratio_profile_report")
+    build_and_save_panels(spark, folder, out)
+    return aggregation.ratio_profile(read_saved_panels(spark, out)[1])
 
 
 def saved_panel_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Save the firm panel, then reload it from a separate session with its declared schema."""
-    out = store.new_run_dir(spark, "saved_panel_reload") + "/firm_panel"
-    store.write_firm_panel(_firm(spark, folder), out)
-    return store.read_firm_panel(spark.newSession(), out).orderBy("gvkey", "datadate")
+    root = store.default_output_dir(spark, "saved_panel_reload") + "/firm_panel"
+    store.save_firm_version(spark, root, _firm(spark, folder))
+    return store.read_current_firm_panel(spark.newSession(), root).orderBy("gvkey", "datadate")
 
 
 # ---------------------------------------------------------------- published ratios
@@ -281,11 +289,12 @@ def _published(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def security_slice_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    return comparison.security_slice(_firm(spark, folder)).orderBy("fyear", "datadate")
+    return comparison.security_slice(_saved_firm(spark, "security_slice_ratios", folder)).orderBy("fyear", "datadate")
 
 
 def published_ratio_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return comparison.compare_with_published(_firm(spark, folder), _published(spark, folder))
+    firm = _saved_firm(spark, "published_ratio_comparison", folder)
+    return comparison.compare_with_published(firm, _published(spark, folder))
 
 
 def published_on_matching_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,3 +452,17 @@ def industry_from_ratios_classifier(spark: SparkSession, folder: str) -> DataFra
     """Industry predicted from ratios for firm-years without an industry code."""
     firm = _saved_firm(spark, "industry_from_ratios_classifier", folder)
     return ratio_models.predict_industries(firm).orderBy("gvkey", "datadate")
+
+
+def profitability_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Return on assets forecast for the year after 2024, learned from earlier years only."""
+    firm = _saved_firm(spark, "profitability_forecast", folder)
+    return ratio_models.forecast_next_year(firm, 2024).orderBy("gvkey", "datadate")
+
+
+# ---------------------------------------------------------------- matched companies
+
+def matched_control_firms(spark: SparkSession, folder: str) -> DataFrame:
+    """A control company of similar size and closest book-to-market for every company-year."""
+    firm = _firm(spark, folder)
+    return matching.control_firms(firm, BEG, END).orderBy("gvkey", "datadate")

@@ -23,7 +23,7 @@ from finpanel.constants import (
     DEFAULT_TAXONOMY_FILE,
     RATIO_NAMES,
 )
-from finpanel.operators import linking, ratios, screens, taxonomy
+from finpanel.operators import linking, monthly, ratios, screens, taxonomy
 from finpanel.operators.aggregation import check_aggregate, industry_panel
 from finpanel.sources.tables import read_input
 
@@ -132,13 +132,13 @@ def classify(firm: DataFrame, lookup: DataFrame) -> DataFrame:
     return taxonomy.assign_industry(coded, lookup, "_code").drop("_code")
 
 
-def firm_panel_from_base(base: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Firm-period base -> firm panel (keys, codes, industry, 33 ratios)."""
+def firm_panel_from_base(base: DataFrame, lookup: DataFrame, items: tuple[str, ...] = ()) -> DataFrame:
+    """Firm-period base -> firm panel (keys, codes, industry, 33 ratios), then the named amounts behind it."""
     computed = ratios.firm_ratios(base)
     classified = classify(computed, lookup)
     return classified.select(
         "gvkey", F.col("lpermno").alias("permno"), "datadate", "fyear", "sich", "siccd",
-        "ff49", "ff49_abbr", "ff49_desc", *RATIO_NAMES,
+        "ff49", "ff49_abbr", "ff49_desc", *RATIO_NAMES, *items,
     )
 
 
@@ -149,29 +149,37 @@ def firm_panel_from_tables(screened: Screened, ranges: DataFrame) -> DataFrame:
 
 def firm_ratio_panel(spark: SparkSession, folder: str, beg_yr: int = DEFAULT_BEG_YR,
                      end_yr: int = DEFAULT_END_YR, taxonomy_file: str = DEFAULT_TAXONOMY_FILE,
-                     ranges: DataFrame | None = None) -> DataFrame:
+                     ranges: DataFrame | None = None, items: tuple[str, ...] = ()) -> DataFrame:
     """Firm panel: one row per company and fiscal year-end, padding years included.
 
     `ranges` (a parsed range table) replaces the folder's taxonomy when given.
+    `items` names statement items or building blocks to add as further columns.
     """
     base = build_firm_period_base(screened_inputs(spark, folder, beg_yr, end_yr))
     lookup = taxonomy_lookup(spark, folder, taxonomy_file, ranges)
-    return firm_panel_from_base(base, lookup)
+    return firm_panel_from_base(base, lookup, items)
+
+
+def monthly_ratio_panel(spark: SparkSession, folder: str, beg_yr: int = DEFAULT_BEG_YR,
+                        end_yr: int = DEFAULT_END_YR, items: tuple[str, ...] = ()) -> DataFrame:
+    """Monthly panel of every common stock with the ratios known at the month's end.
+
+    `items` names amounts of the latest report to add as further columns.
+    """
+    needed = tuple(dict.fromkeys([*monthly.REPORT_ITEMS, *items]))
+    reports = firm_ratio_panel(spark, folder, beg_yr, end_yr, items=needed)
+    security_month = read_input(spark, folder, "security_month", [*PRICE_READ_COLUMNS, "mthret"])
+    prices = screens.common_stock_prices(security_month, beg_yr, end_yr, more=("mthret",))
+    return monthly.monthly_panel(prices, reports, items)
 
 
 def industry_ratio_panel(spark: SparkSession, folder: str, beg_yr: int = DEFAULT_BEG_YR,
                          end_yr: int = DEFAULT_END_YR, aggregate: str = DEFAULT_AGGREGATE,
                          taxonomy_file: str = DEFAULT_TAXONOMY_FILE,
                          ranges: DataFrame | None = None) -> DataFrame:
-    """Industry-year panel of means or exact medians; the aggregate is checked first.
-
-    Exact medians scan the firm panel more than once, so it is first
-    checkpointed to the session's checkpoint folder when one is set.
-    """
+    """Industry-year panel of means or exact medians; the aggregate is checked first."""
     check_aggregate(aggregate)
     firm = firm_ratio_panel(spark, folder, beg_yr, end_yr, taxonomy_file, ranges)
-    if aggregate == "median" and spark.sparkContext.getCheckpointDir():
-        firm = firm.checkpoint()
     return industry_panel(firm, beg_yr, end_yr, aggregate)
 
 

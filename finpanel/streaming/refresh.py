@@ -16,19 +16,12 @@ them, and merges by company: unaffected rows are copied, affected ones
 replaced, rows no longer produced disappear.  `refresh_industry_panel` then
 recomputes only the industry-years that an affected company was or is in.
 
-Panels are kept as numbered versions under a root folder
-(`v000001-<token>`, ...).  A refresh writes a complete new version and a
-reader takes the highest committed one (the `_SUCCESS` marker of Spark's
-commit protocol), so a stop part-way leaves the previous version current
-and a rerun writes the refresh again in a fresh folder.  Nothing is deleted;
-retiring old versions is left to the operator.
+A refresh writes a complete new version of the panel (see `sources.store`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -39,6 +32,15 @@ from finpanel.constants import DEFAULT_AGGREGATE, DEFAULT_BEG_YR, DEFAULT_END_YR
 from finpanel.operators.aggregation import industry_panel
 from finpanel.plans.panel_build import PanelInputs, firm_panel_of, read_panel_inputs
 from finpanel.sources import store
+from finpanel.sources.store import (
+    committed_versions,
+    current_version,
+    next_version_path,
+    read_current_firm_panel,
+    read_current_industry_panel,
+    save_firm_version,
+    save_industry_version,
+)
 
 LINK_INTERVAL_KEY = ["gvkey", "lpermno", "linktype", "linkprim", "linkdt"]
 LINK_COLUMNS = LINK_INTERVAL_KEY + ["linkenddt"]
@@ -126,69 +128,6 @@ def restrict_to_companies(inputs: PanelInputs, companies: DataFrame) -> PanelInp
     return inputs.map(keep)
 
 
-# ------------------------------------------------------------------ versions
-
-_VERSION = re.compile(r"^v(\d{6})-[0-9a-f]+$")
-
-
-def _list_dirs(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(number, path) of every complete version under `root`, oldest first."""
-    out = []
-    for name in _list_dirs(spark, root):
-        m = _VERSION.match(name)
-        path = f"{root.rstrip('/')}/{name}"
-        if m and store.is_complete(spark, path):
-            out.append((int(m.group(1)), path))
-    return sorted(out)
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the highest committed version, or None."""
-    versions = committed_versions(spark, root)
-    return versions[-1][1] if versions else None
-
-
-def next_version_path(spark: SparkSession, root: str) -> str:
-    versions = committed_versions(spark, root)
-    number = versions[-1][0] + 1 if versions else 1
-    return f"{root.rstrip('/')}/v{number:06d}-{uuid.uuid4().hex[:8]}"
-
-
-def save_firm_version(spark: SparkSession, root: str, panel: DataFrame) -> str:
-    path = next_version_path(spark, root)
-    store.write_firm_panel(panel, path)
-    return path
-
-
-def save_industry_version(spark: SparkSession, root: str, panel: DataFrame) -> str:
-    path = next_version_path(spark, root)
-    store.write_industry_panel(panel, path)
-    return path
-
-
-def read_current_firm_panel(spark: SparkSession, root: str) -> DataFrame:
-    path = current_version(spark, root)
-    if path is None:
-        raise store.PanelMissingError(f"no committed firm panel under {root}")
-    return store.read_firm_panel(spark, path)
-
-
-def read_current_industry_panel(spark: SparkSession, root: str) -> DataFrame:
-    path = current_version(spark, root)
-    if path is None:
-        raise store.PanelMissingError(f"no committed industry panel under {root}")
-    return store.read_industry_panel(spark, path)
-
-
 # ------------------------------------------------------------------ refresh
 
 @dataclass(frozen=True)
@@ -256,3 +195,23 @@ def refresh_industry_panel(spark: SparkSession, root: str, firm: FirmRefresh, be
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows present in one snapshot and not the other (both versions of a correction)."""
     return before.exceptAll(after).unionByName(after.exceptAll(before))
+
+
+__all__ = [
+    "FirmRefresh",
+    "affected_companies",
+    "changed_rows",
+    "committed_versions",
+    "current_version",
+    "merge_link_delivery",
+    "next_version_path",
+    "one_row_per_interval",
+    "read_current_firm_panel",
+    "read_current_industry_panel",
+    "read_panel_inputs",
+    "refresh_firm_panel",
+    "refresh_industry_panel",
+    "restrict_to_companies",
+    "save_firm_version",
+    "save_industry_version",
+]

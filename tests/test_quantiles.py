@@ -1,4 +1,4 @@
-"""Exact quantiles from mergeable aggregates against Spark's `percentile`."""
+"""Exact quantiles and ranks against Spark's `percentile` and counts of smaller values."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finpanel.operators.quantiles import exact_quantiles
+from finpanel.operators.ranks import ranked_values
 
 INF = float("inf")
 
@@ -54,11 +55,19 @@ def made_up_rows(seed=3):
     return rows
 
 
-@pytest.mark.parametrize("accuracy,small_group", [(50, 0), (10_000, 0), (10_000, 2_000)])
-def test_matches_percentile(spark, accuracy, small_group):
+@pytest.fixture(params=["1k", "64m"])
+def partition_bytes(spark, request):
+    """Partition sizes that spread the hot group over many tasks, or keep all groups in one."""
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(name, request.param)
+    yield request.param
+    spark.conf.unset(name)
+
+
+def test_matches_percentile(spark, partition_bytes):
     df = spark.createDataFrame(made_up_rows(), "g STRING, h STRING, v DOUBLE").repartition(7)
     probs = [0.1, 0.5, 0.9, 0.0, 1.0, 0.37]
-    got = as_dict(exact_quantiles(df, ["g", "h"], "v", probs, accuracy=accuracy, small_group=small_group), ["g", "h"])
+    got = as_dict(exact_quantiles(df, ["g", "h"], "v", probs), ["g", "h"])
     want = as_dict(brute(df, ["g", "h"], probs), ["g", "h"])
     assert got.pop(("nulls", "z")) == {"n": 0, **{f"q{i}": None for i in range(len(probs))}}
     assert got.keys() == want.keys()
@@ -69,10 +78,23 @@ def test_matches_percentile(spark, accuracy, small_group):
             assert close(g[f"q{i}"], w[f"q{i}"]), (key, probs[i], g[f"q{i}"], w[f"q{i}"])
 
 
-@pytest.mark.parametrize("small_group", [0, 50_000])
-def test_no_keys_is_one_group(spark, small_group):
+def test_no_keys_is_one_group(spark):
     df = spark.createDataFrame([(float(x),) for x in range(1, 102)], "v DOUBLE")
-    got = exact_quantiles(df, [], "v", [0.5, 0.25], accuracy=50, small_group=small_group)
+    got = exact_quantiles(df, [], "v", [0.5, 0.25])
     assert got.columns == ["n", "q0", "q1"]
     row = got.first()
     assert row["n"] == 101 and row["q0"] == 51.0 and row["q1"] == 26.0
+
+
+def test_ranks_count_smaller_rows(spark, partition_bytes):
+    df = spark.createDataFrame(made_up_rows(), "g STRING, h STRING, v DOUBLE").where("v IS NOT NULL")
+    counted = df.groupBy("g", "h", "v").agg(F.count("v").alias("n"))
+    ranked = ranked_values(counted, ["g", "h"], "v", "n").collect()
+    groups = {}
+    for g, h, v in made_up_rows():
+        if v is not None:
+            groups.setdefault((g, h), []).append(v)
+    assert len(ranked) == counted.count()
+    places = {key: {v: k for k, v in reversed(list(enumerate(sorted(vs))))} for key, vs in groups.items()}
+    for r in ranked:
+        assert (r.smaller, r.total) == (places[r.g, r.h][r.v], len(groups[r.g, r.h]))
