@@ -75,12 +75,19 @@ class PieceTokens:
 
 # ---------------------------------------------------------------- alignment of token ends
 
+def _ends_before(ends: np.ndarray) -> np.ndarray:
+    """For every byte up to the last end, how many ends lie before it: the index of the token that holds it."""
+    count = np.zeros(ends[-1] + 2, np.int32)
+    count[ends + 1] = 1
+    return np.cumsum(count, out=count)
+
+
 def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every token of both sides the last first-side token of its group.
 
     Ends are ascending, and both sides end at the same byte.
     """
-    farthest_b, farthest_a = np.searchsorted(b_ends, a_ends), np.searchsorted(a_ends, b_ends)
+    farthest_b, farthest_a = _ends_before(b_ends)[a_ends], _ends_before(a_ends)[b_ends]
     last = b_ends[farthest_b] == a_ends
     points_to = np.concatenate([np.where(last, np.arange(len(a_ends)), len(a_ends) + farthest_b), farthest_a])
     while True:
@@ -92,8 +99,10 @@ def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, n
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of all overlapping pairs: each lies between two neighbouring ends of either side."""
-    ends = np.union1d(a_ends, b_ends)
-    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+    end = np.zeros(a_ends[-1] + 1, bool)
+    end[a_ends] = end[b_ends] = True
+    ends = np.flatnonzero(end)
+    return _ends_before(a_ends)[ends], _ends_before(b_ends)[ends]
 
 
 def _decimals(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,12 +125,12 @@ class Aligner:
         self._digits, self._used = _decimals(max(len(side.bytes) for side in self.sides))
 
     def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids and number of tokens of each text, by side. Texts that either side doesn't restore have none."""
+        """Ids and number of tokens of each text, by side. Texts that the pieces don't restore have none."""
         given = [text or "" for text in texts]
         found = [side.ids(given) for side in self.sides]
+        restored = self.sides[1].bytes.__getitem__  # byte-level tokens restore every text
         for k, text in enumerate(given):
-            whole = (" " + text).encode()
-            if not text or any(b"".join([side.bytes[n] for n in ids[k]]) != whole for side, ids in zip(self.sides, found)):
+            if not text or b"".join(map(restored, found[1][k])) != (" " + text).encode():
                 found[0][k], found[1][k] = [], []
         counts = [np.array([len(x) for x in ids], np.int64) for ids in found]
         return [np.fromiter(chain.from_iterable(ids), np.int64, int(c.sum())) for ids, c in zip(found, counts)], counts
@@ -135,9 +144,9 @@ class Aligner:
             return zeros, zeros, zeros, zeros, [""] * n, np.zeros(n + 1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         a_ends, b_ends = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
         a_last, b_last = last_of_group(a_ends, b_ends)
-        lasts = np.flatnonzero(a_last == np.arange(len(a)))
+        is_last = a_last == np.arange(len(a))
         text_of_a = np.repeat(np.arange(n), n_a)
-        n_groups = np.bincount(text_of_a[lasts], minlength=n)
+        n_groups = np.bincount(text_of_a[is_last], minlength=n)
 
         a_at, b_at = overlaps(a_ends, b_ends)
         text = text_of_a[a_at]
@@ -146,20 +155,20 @@ class Aligner:
         first = np.flatnonzero(np.concatenate([[True], links[1:] != links[:-1]]))
         repeats = np.diff(np.append(first, len(links)))
         bounds = np.searchsorted(links[first] >> 40, np.arange(n + 1))
-        groups = self._group_digests(a, b, np.searchsorted(lasts, a_last), np.searchsorted(lasts, b_last), n_a + n_b)
+        number = np.cumsum(is_last) - 1
+        groups = self._group_digests(a, b, number[a_last], number[b_last], n_a + n_b)
         return n_a, n_b, n_groups, np.bincount(text, minlength=n), groups, bounds, links[first] & (1 << 40) - 1, repeats
 
     def _group_digests(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, counts: np.ndarray) -> list[str]:
         """SHA-256 of each text's groups, written as a1,a2|b1;a3|b2,b3."""
-        groups = np.arange(a_group[-1] + 1)
-        a_before, b_before = np.searchsorted(a_group, groups), np.searchsorted(b_group, groups)
-        a_after = np.searchsorted(a_group, groups, side="right")
+        a_after, b_after = np.cumsum(np.bincount(a_group)), np.cumsum(np.bincount(b_group))
+        b_before = np.concatenate([[0], b_after[:-1]])
         ids = np.empty(len(a) + len(b), np.int64)
         mark = np.full(len(ids), ord(","), np.uint8)
         ids[np.arange(len(a)) + b_before[a_group]] = a
         ids[np.arange(len(b)) + a_after[b_group]] = b
         mark[a_after + b_before - 1] = ord("|")
-        mark[np.append((a_before + b_before)[1:], len(ids)) - 1] = ord(";")
+        mark[a_after + b_after - 1] = ord(";")
         digits, used = self._digits[ids], self._used[ids]
         digits[:, -1] = mark
         ends = np.concatenate([[0], np.cumsum(used.sum(axis=1))])[np.concatenate([[0], np.cumsum(counts)])]
@@ -214,7 +223,7 @@ def _pair_counts(aligned: DataFrame, piece_count: int) -> DataFrame:
         pairs, n = np.unique(np.concatenate(parts), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(n)], names=["pair", "n"])
 
-    counts = aligned.select("pairs").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = stored(aligned.select("pairs").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "linked-tokens")
     first_id = F.floor(F.col("pair") / piece_count)
     highest = counts.groupBy(first_id.alias("first_id")).agg(F.max("n").alias("highest"))
     return counts.join(highest, first_id == F.col("first_id")).select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
