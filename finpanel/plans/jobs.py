@@ -22,7 +22,7 @@ from finpanel.constants import (
     RATIO_NAMES,
 )
 from finpanel.functions.arithmetic import ratio_divide
-from finpanel.operators import aggregation, linking, matching, ratio_models, ratios, reports, taxonomy
+from finpanel.operators import aggregation, linking, matching, peers, premia, ratio_models, ratios, reports, taxonomy
 from finpanel.plans import comparison, panel_build
 from finpanel.sources import store
 from finpanel.sources.tables import read_input, table_path
@@ -466,3 +466,16 @@ def matched_control_firms(spark: SparkSession, folder: str) -> DataFrame:
     """A control company of similar size and closest book-to-market for every company-year."""
     firm = _firm(spark, folder)
     return matching.control_firms(firm, BEG, END).orderBy("gvkey", "datadate")
+
+
+# ---------------------------------------------------------------- ratios over the years
+
+def missing_ratio_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ratio of every company-year beside an estimate from other rows."""
+    return peers.ratio_estimates(_saved_firm(spark, "missing_ratio_estimates", folder))
+
+
+def ratio_fade_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How ratios of companies grouped by them develop in later years."""
+    firm = _saved_firm(spark, "ratio_fade_profile", folder)
+    return premia.ratio_fade(firm, RATIO_NAMES).orderBy("ratio", "start_group", "years_ahead")
