@@ -3,17 +3,18 @@
 * `medians_of_others`: for every owner in a group, the exact median of all values
   that belong to others.
 * `comparable_valuation`: stocks valued at the price multiples of their industry.
-* `ratio_estimates`: likely values of missing ratios, from the company's other
-  years or else from its industry.
+* `ratio_estimates`: likely values of missing ratios, from the report's other
+  ratios or else from all other reports.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.constants import RATIO_NAMES
 from finpanel.functions.arithmetic import finite_or_null, ratio_divide
+from finpanel.functions.arithmetic import ratio_divide_sql as div
 from finpanel.operators.aggregation import to_long
 from finpanel.operators.ranks import null_safe_join, ranked_values
 
@@ -73,26 +74,53 @@ def comparable_valuation(monthly: DataFrame) -> DataFrame:
         F.try_divide("size", "value").alias("price_to_value"))
 
 
-def ratio_estimates(firm: DataFrame, ratios: list[str] | None = None) -> DataFrame:
-    """Every ratio of every company-year with a likely value judged from other rows only.
+# What a ratio is, or nearly is, by the other ratios of the same report, and how far the result is drawn
+# to the median of all others: not at all where the relation holds exactly or closely.
+RELATIONS = {
+    "eps_exi": ("`eps_inci`", 0.0),
+    "eps_inci": ("`eps_exi`", 0.0),
+    "ep": (div("1.0D", "pe"), 0.0),
+    "pe": (div("1.0D", "ep"), 0.0),
+    "ps": (div("npm", "ep"), 0.5),
+    "ptpm": ("`npm`", 0.0),
+    "npm": ("`ros`", 0.0),
+    "ros": ("`npm`", 0.0),
+    "opmad": ("`ptpm`", 0.0),
+    "cfm": ("`ptpm`", 0.25),
+    "roa": ("`ros` * `at_turn`", 0.0),
+    "at_turn": (div("roa", "ros"), 0.5),
+    "roe": (div("npm", "`ps` * `bm`"), 0.5),
+    "nwc_turn": (div("der3", "`der` * `ps`"), 0.0),
+    "inv_turn": (div("der3", "`der` * `ps` * `invtonwc`"), 0.5),
+    "cash_turn": (div("`der3` * (`curr_ratio` - 1)", "`der` * `ps` * `cashr`"), 0.25),
+    "cashr": (div("`der3` * (`curr_ratio` - 1)", "`der` * `ps` * `cash_turn`"), 0.25),
+    "der": ("`der1`", 0.0),
+    "der1": ("`der`", 0.0),
+    "der2": (div("der", "bm"), 0.5),
+    "der3": ("`der` * `ps` * `nwc_turn`", 0.5),
+    "bm": (div("der", "der2"), 0.5),
+    "curr_ratio": (div("`invtonwc` - `quick_ratio`", "`invtonwc` - 1"), 0.0),
+    "quick_ratio": ("`curr_ratio` - `invtonwc` * (`curr_ratio` - 1)", 0.0),
+    "invtonwc": (div("`curr_ratio` - `quick_ratio`", "`curr_ratio` - 1"), 0.0),
+}
 
-    The estimate is the mean of the company's nearest earlier and later finite
-    values, drawn halfway to the median of the others of its industry and year;
-    without either, the median over all other rows.  It is NULL only if no
-    other row has a finite value of the ratio.
+
+def ratio_estimates(firm: DataFrame) -> DataFrame:
+    """Every ratio of every company-year with a likely value, judged without the value itself.
+
+    The estimate follows from the row's other ratios where RELATIONS has a
+    relation and it gives a finite result, otherwise it is the median of all
+    other rows.  It is NULL only if neither exists.
     """
-    ratios = RATIO_NAMES if ratios is None else ratios
-    row = F.struct("gvkey", "datadate")
-    long = to_long(firm.select("gvkey", "datadate", "fyear", "ff49", *ratios), ["gvkey", "datadate", "fyear", "ff49"], ratios)
-    rows = long.withColumns({"row": row, "finite": finite_or_null("value")})
-    # A company has few reports, so its windows are short.
-    reports = Window.partitionBy("gvkey", "ratio").orderBy("datadate")
-    earlier = F.last("finite", ignorenulls=True).over(reports.rowsBetween(Window.unboundedPreceding, -1))
-    later = F.first("finite", ignorenulls=True).over(reports.rowsBetween(1, Window.unboundedFollowing))
-    rows = rows.withColumns({"earlier": earlier, "later": later})
-    own = (F.coalesce("earlier", "later") + F.coalesce("later", "earlier")) / 2
-    industry = medians_of_others(rows, ["ratio", "fyear", "ff49"], "row", "finite").select("ratio", "row", F.col("median").alias("of_industry"))
-    everyone = medians_of_others(rows, ["ratio"], "row", "finite").select("ratio", "row", F.col("median").alias("of_all"))
-    both = (own + F.col("of_industry")) / 2
-    return rows.join(industry, ["ratio", "row"]).join(everyone, ["ratio", "row"]).select(
-        "gvkey", "datadate", "ratio", "value", F.coalesce(both, own, "of_industry", "of_all").alias("estimate"))
+    row, nothing = F.struct("gvkey", "datadate"), F.lit(None).cast("double")
+
+    def related(ratio: str) -> Column:
+        return finite_or_null(F.expr(RELATIONS[ratio][0])) if ratio in RELATIONS else nothing
+
+    rows = firm.select("gvkey", "datadate", row.alias("row"), F.inline(F.array(*[
+        F.struct(F.lit(r).alias("ratio"), F.col(r).alias("value"), finite_or_null(r).alias("finite"), related(r).alias("related"),
+                 F.lit(RELATIONS.get(r, ("", 1.0))[1]).alias("drawn")) for r in RATIO_NAMES])))
+    others = medians_of_others(rows, ["ratio"], "row", "finite")
+    estimate = F.col("related") + F.col("drawn") * (F.coalesce("median", "related") - F.col("related"))
+    return rows.join(others, ["ratio", "row"]).select(
+        "gvkey", "datadate", "ratio", "value", F.coalesce(finite_or_null(estimate), "median").alias("estimate"))

@@ -86,14 +86,16 @@ def test_estimates_ignore_the_own_value(spark, folder, firm):
     got = jobs.missing_ratio_estimates(spark, folder)
     assert got.count() == len(firm) * len(RATIO_NAMES)
     assert got.where("estimate IS NULL OR isnan(estimate) OR abs(estimate) = double('inf')").count() == 0
-    table = spark.createDataFrame(firm[["gvkey", "datadate", "fyear", "ff49", "roa", "pe"]])
-    table = table.withColumn("ff49", F.when(~F.isnan("ff49"), F.col("ff49").cast("int")))
-    own = (F.col("gvkey") == firm.gvkey[0]) & (F.col("datadate") == F.lit(firm.datadate[0]))
+    first = firm.datadate == firm.datadate[0]
+    table, column = firm[first].reset_index(drop=True), "quick_ratio"
+    schema = "gvkey STRING, datadate DATE, " + ", ".join(f"{r} DOUBLE" for r in RATIO_NAMES)
+    own = (F.col("gvkey") == table.gvkey[0]) & (F.col("ratio") == column)
     estimates = []
     for value in (None, 1e9, float("inf"), -3.0):
-        changed = table.withColumn("roa", F.when(own, F.lit(value).cast("double")).otherwise(F.nanvl("roa", F.lit(None))))
-        estimates.append(peers.ratio_estimates(changed, ["roa"]).where(own).first().estimate)
-    assert len(set(estimates)) == 1
+        rows = [[None if v != v else v for v in r] for r in table[["gvkey", "datadate", *RATIO_NAMES]].itertuples(index=False)]
+        rows[0][2 + RATIO_NAMES.index(column)] = value
+        estimates.append(peers.ratio_estimates(spark.createDataFrame(rows, schema)).where(own).first().estimate)
+    assert len(set(estimates)) == 1 and not any(f"`{r}`" in sql for r, (sql, _) in peers.RELATIONS.items())
 
 
 def test_exposures_match_least_squares(spark, folder, monthly, factors):
