@@ -5,11 +5,10 @@ time, drawn from Poisson processes over ranges of levels that double in size, so
 little however often a shingle repeats. The earliest point of each of the signature's positions
 agrees between two documents with a probability equal to their weighted Jaccard similarity.
 
-Documents that agree on a band of positions share a bucket. In each bucket the likeliest links that
-hold it together are proposed first, not all pairs; a large bucket is dealt into parts of bounded size.
-Proposed links are verified on the texts. Then each bucket proposes the next likeliest links between
-its documents that are still apart, until no likely link between two of them is untried. Connected
-documents form a class.
+Documents that agree on a band of positions share a bucket. A tree of likely links through each bucket
+is verified on the texts first, which connects most of what is similar. Texts that are still apart from
+others of their bucket are then compared with all of these exactly, in cells of bounded size, and each
+cell passes on no more links than it takes to connect its texts. Connected documents form a class.
 """
 
 from __future__ import annotations
@@ -28,13 +27,13 @@ from finpanel.llm.text_scan import int_lists, mix, plain_words, scan_texts, shin
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 24
-BAND_ROWS = 4
-BUCKET_PART = 500  # documents of a bucket that are compared with each other, or with as many others, at a time
-FIRST_TRIES = 4  # links that a document proposes in each comparison with others when it is first found apart
-MORE_TRIES = 8  # times as many in every further round
+BANDS = 28
+BAND_ROWS = 7  # similar texts share a band in 99.9 of 100 cases or more, texts half alike in 20
+PART_SIZE = 1000  # documents that are compared with each other, or with as many others, at a time
+LONG_TEXT = 10_000  # bytes of text that count as one more document there
 BROADCAST_ENDS = 500_000  # most ends of links that are sent to the texts instead of the texts to them
-LEAST_AGREEMENT = 0.6  # share of equal positions below which a link isn't verified: 5 standard errors under SIMILARITY
+LEAST_AGREEMENT = 0.65  # share of equal positions below which texts aren't compared: 5 standard errors under SIMILARITY
+COLUMNS_AT_ONCE = 4096  # shingles that are counted at a time when a cell's texts are compared
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -119,30 +118,48 @@ def spanning_links(sketches: np.ndarray) -> Iterator[tuple[int, int, float]]:
         best, parent = np.where(closer, share, best), np.where(closer, added, parent)
 
 
-def links_apart(sketches: np.ndarray, component: np.ndarray, seeks: np.ndarray, sought: np.ndarray, most: int) -> Iterator[tuple[int, int, bool]]:
-    """The `most` likeliest links from each seeking row to sought rows of other components.
+def similarities(data: np.ndarray, bounds: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of the shingles of the texts `rows` (down) and `others` (across).
 
-    The third value tells that the row has further likely links.
+    Shingles that only one text has are left out early, so the value of a text with itself means nothing.
     """
-    others = np.flatnonzero(sought)
-    for row in np.flatnonzero(seeks):
-        apart = others[component[others] != component[row]]
-        share = (sketches[apart] == sketches[row]).mean(axis=1)
-        likely = np.flatnonzero(share >= LEAST_AGREEMENT)
-        for k in likely[np.argsort(-share[likely], kind="stable")[:most]]:
-            yield int(row), int(apart[k]), len(likely) > most
-
-
-def _in_parts(rows: DataFrame, links: Callable[[pa.Table, np.ndarray], Iterator[tuple[int, int, bool]]]) -> DataFrame:
-    """`a` < `b` and `more` of the links that `links` finds among the rows (and their sketches) of each key and part."""
-
-    def found(run: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(run)
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
-        node = table["node"].to_numpy()
-        pairs = np.array(list(links(table, sketches)), np.int64).reshape(-1, 3)
-        ends = [node[pairs[:, 0]], node[pairs[:, 1]]]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends)), pa.array(pairs[:, 2] > 0)], names=["a", "b", "more"])
+    hashes, text = _bags(data, bounds)
+    total = np.bincount(text, minlength=len(bounds) - 1)
+    order = np.lexsort((hashes, text))
+    hashes, text = hashes[order], text[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    at = np.arange(len(hashes))
+    # The k-th occurrence of a shingle in one text meets the k-th in another, so multisets compare like sets.
+    occurrence = (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)
+    _, which, times = np.unique(mix(hashes + occurrence * _STEP), return_inverse=True, return_counts=True)
+    column = (np.cumsum(times > 1) - 1)[which]
+    order = np.argsort(column, kind="stable")
+    order = order[times[which[order]] > 1]
+    column, text = column[order], text[order]
+    both = np.zeros((len(rows), len(others)))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS_AT_ONCE]))
+        held = np.zeros((len(total), int(column[part.stop - 1]) - low + 1), np.float32)
+        held[text[part], column[part] - low] = 1
+        both += held[rows] @ held[others].T
+    return both / np.maximum(total[rows][:, None] + total[others] - both, 1)
+
+
+def connecting_links(similar: np.ndarray, rows: np.ndarray, others: np.ndarray, component: np.ndarray) -> Iterator[tuple[int, int]]:
+    """As few links between similar `rows` and `others` as connect all components that similar texts connect."""
+    component = component.copy()
+    for row, near in zip(rows.tolist(), similar):
+        reached, at = np.unique(component[others[near]], return_index=True)
+        apart = reached != component[row]
+        if apart.any():
+            for k in at[apart]:
+                yield row, int(others[near][k])
+            component[np.isin(component, reached)] = component[row]
+
+
+def _by_part(rows: DataFrame, found: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """What `found` makes of the rows of each key and part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, current = [], None
@@ -153,59 +170,95 @@ def _in_parts(rows: DataFrame, links: Callable[[pa.Table, np.ndarray], Iterator[
             cuts = [0, *(np.flatnonzero((np.diff(key) != 0) | (np.diff(part) != 0)) + 1).tolist(), batch.num_rows]
             for low, high in zip(cuts, cuts[1:]):
                 if waiting and (key[low], part[low]) != current:
-                    yield found(waiting)
+                    yield found(pa.Table.from_batches(waiting))
                     waiting = []
                 current = key[low], part[low]
                 waiting.append(batch.slice(low, high - low))
         if waiting:
-            yield found(waiting)
+            yield found(pa.Table.from_batches(waiting))
 
-    dealt = rows.repartition("key", "part").sortWithinPartitions("key", "part", "node")
-    return dealt.mapInArrow(run, "a long, b long, more boolean").where("a < b").groupBy("a", "b").agg(F.max("more").alias("more"))
+    return rows.repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(run, schema)
+
+
+def _links(node: np.ndarray, pairs: Iterator[tuple[int, int]]) -> pa.RecordBatch:
+    ends = node[np.array(list(pairs), np.int64).reshape(-1, 2)]
+    return pa.RecordBatch.from_arrays([pa.array(ends.min(axis=1)), pa.array(ends.max(axis=1))], names=["a", "b"])
+
+
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
 
 
 def _dealt(size: str) -> tuple[Column, Column]:
-    """The part of its bucket that a document is dealt into, and the number of parts, for `size` documents."""
-    parts = F.ceil(F.col(size) / BUCKET_PART).cast("long")
+    """The part of its bucket that a document is dealt into, and the number of parts, for documents of `size` in all."""
+    parts = F.ceil(F.col(size) / PART_SIZE).cast("long")
     return F.pmod(F.xxhash64("node", "key"), parts), parts
 
 
-def _first_links(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Links of a tree through every part of each bucket."""
+def _likely_links(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links of a tree through every part of each bucket whose signatures are as alike as similar texts."""
 
-    def tree(table: pa.Table, rows: np.ndarray) -> Iterator[tuple[int, int, bool]]:
-        return ((a, b, False) for a, b, share in spanning_links(rows) if share >= LEAST_AGREEMENT)
+    def tree(table: pa.Table) -> pa.RecordBatch:
+        links = spanning_links(_sketches(table))
+        return _links(table["node"].to_numpy(), ((a, b) for a, b, share in links if share >= SIMILARITY))
 
     part, _ = _dealt("size")
-    return _in_parts(members.select("node", "key", part.alias("part")).join(sketches, "node"), tree)
+    rows = members.select("node", "key", part.alias("part")).join(sketches, "node")
+    return _by_part(rows, tree, "a long, b long").distinct()
 
 
-def _next_links(members: DataFrame, sketches: DataFrame, components: DataFrame, most: int) -> DataFrame:
-    """The likeliest links between documents of a bucket that are in different components.
+def _cells(members: DataFrame, components: DataFrame) -> DataFrame:
+    """`key`, `part`, `node`, `component`, `seeks` and `sought` of documents in buckets of several components.
 
-    At least one end of each is outside the bucket's largest component. Only such documents seek others,
-    all of the bucket; parts of those that seek meet every part of the bucket.
+    Documents outside the bucket's largest component seek others, all of the bucket: every part of those
+    that seek meets every part of the bucket in a cell of its own.
     """
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    counted = placed.groupBy("key", "component").count().groupBy("key")
-    largest = counted.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"))
-    largest = largest.where("largest.count < all").select("key", F.col("largest.component").alias("main"), (F.col("all") - F.col("largest.count")).alias("outside"))
-    apart = placed.join(largest, "key").withColumn("seeks", F.col("component") != F.col("main")).join(sketches, "node")
+    counted = placed.groupBy("key", "component").agg(F.sum("weight").alias("weight")).groupBy("key")
+    largest = counted.agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("all")).where("main.weight < all")
+    largest = largest.select("key", F.col("main.component").alias("main"), (F.col("all") - F.col("main.weight")).alias("outside"))
+    apart = placed.join(largest, "key")
+    seeks = F.col("component") != F.col("main")
     (own, parts), (seeking_part, seeking_parts) = _dealt("size"), _dealt("outside")
 
-    def cells(first: Column, last: Column, cell: Callable[[Column], Column], seeks: bool) -> Column:
-        return F.transform(F.sequence(first, last), lambda k: F.struct(cell(k).alias("part"), F.lit(seeks).alias("seeking")))
+    def cells(count: Column, cell: Callable[[Column], Column], seeks: bool, sought: bool) -> Column:
+        every = F.sequence(F.lit(0).cast("long"), count - 1)
+        return F.transform(every, lambda k: F.struct(cell(k).alias("part"), F.lit(seeks).alias("seeks"), F.lit(sought).alias("sought")))
+
+    seeking = cells(parts, lambda k: seeking_part * parts + k, True, False)
+    sought = cells(seeking_parts, lambda k: k * parts + own, False, True)
+    alone = cells(parts, lambda k: k, True, True)  # a bucket of one part
+    placed_in = F.when(~seeks, sought).when(parts == 1, alone).otherwise(F.concat(seeking, sought))
+    return apart.select("key", "node", "component", F.inline(placed_in))
+
+
+def _links_apart(members: DataFrame, sketches: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
+    """Links that connect all components with similar texts in a common bucket."""
+    columns = ["key", "part", "node", "component", "seeks", "sought"]
+
+    def likely(table: pa.Table) -> pa.RecordBatch:
+        """The rows of which another component has a likely match."""
+        sketch, component = _sketches(table), table["component"].to_numpy()
+        others = np.flatnonzero(table["sought"].to_numpy())
+        matched = np.zeros(len(table), bool)
+        for row in np.flatnonzero(table["seeks"].to_numpy()):
+            apart = others[component[others] != component[row]]
+            near = apart[(sketch[apart] == sketch[row]).mean(axis=1) >= LEAST_AGREEMENT]
+            matched[near] = True
+            matched[row] |= len(near) > 0
+        return table.select(columns).filter(pa.array(matched)).combine_chunks().to_batches()[0] if matched.any() else nothing
 
-    zero = F.lit(0).cast("long")
-    sought = cells(zero, seeking_parts - 1, lambda k: k * parts + own, False)
-    seeking = cells(zero, parts - 1, lambda k: seeking_part * parts + k, True)
-    rows = apart.select("key", "node", "component", "sketch", F.inline(F.when(F.col("seeks"), F.concat(seeking, sought)).otherwise(sought)))
+    nothing = pa.RecordBatch.from_pylist([], pa.schema([(c, pa.int64()) for c in columns[:4]] + [(c, pa.bool_()) for c in columns[4:]]))
 
-    def between(table: pa.Table, rows: np.ndarray) -> Iterator[tuple[int, int, bool]]:
-        seeks = table["seeking"].to_numpy()
-        return links_apart(rows, table["component"].to_numpy(), seeks, ~seeks, most)
+    def similar(table: pa.Table) -> pa.RecordBatch:
+        rows, others = (np.flatnonzero(table[c].to_numpy()) for c in ("seeks", "sought"))
+        alike = similarities(*text_bytes(table["text"].combine_chunks()), rows, others) >= SIMILARITY
+        return _links(table["node"].to_numpy(), connecting_links(alike, rows, others, table["component"].to_numpy()))
 
-    return _in_parts(rows, between)
+    schema = "key long, part long, node long, component long, seeks boolean, sought boolean"
+    rows = _by_part(_cells(members, components).join(sketches, "node"), likely, schema).checkpoint()
+    wanted = texts.join(rows.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    return _by_part(rows.join(wanted, "node"), similar, "a long, b long").distinct()
 
 
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -239,19 +292,10 @@ def _verified(links: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _components(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """`node` and `component` of the documents that similar ones of their buckets connect with a smaller id."""
-    tried = _first_links(members, sketches).checkpoint()
-    components = connected_components(_verified(tried, docs))
-    most = FIRST_TRIES
-    while True:
-        found = _next_links(members, sketches, components, most).checkpoint()
-        new = found.join(tried, ["a", "b"], "left_anti").checkpoint()
-        similar = _verified(new, docs)
-        if not similar.isEmpty():
-            components = connected_components(similar.union(components.toDF("a", "b")))
-        if found.where("more").isEmpty():
-            return components
-        tried = tried.union(new).checkpoint()
-        most *= MORE_TRIES
+    likely = _verified(_likely_links(members, sketches).checkpoint(), docs)
+    components = connected_components(likely)
+    further = _links_apart(members, sketches, docs.withColumnRenamed("doc_id", "node"), components).checkpoint()
+    return components if further.isEmpty() else connected_components(further.union(components.toDF("a", "b")))
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -268,15 +312,16 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         [T.StructField("content_1", T.LongType()), T.StructField("content_2", T.LongType())]
         + [T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())]
     )
-    signed = scan_texts(docs, "text", fields, _sign, ["doc_id"]).checkpoint()
+    weight = 1 + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / LONG_TEXT)
+    signed = scan_texts(docs.withColumn("weight", weight), "text", fields, _sign, ["doc_id", "weight"]).checkpoint()
     content = ["content_1", "content_2"]
     known = signed.where("doc_id IS NOT NULL")
     nodes = known.groupBy(*content).agg(F.min("doc_id").alias("node"))
 
     distinct_texts = known.join(nodes.withColumn("doc_id", F.col("node")), [*content, "doc_id"]).dropDuplicates([*content, "node"])
-    rows = distinct_texts.select("node", F.explode("bands").alias("key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = rows.join(shared, "key").checkpoint()
+    rows = distinct_texts.select("node", "weight", F.explode("bands").alias("key"))
+    shared = rows.groupBy("key").agg(F.sum("weight").alias("size"), F.count("*").alias("texts")).where("texts > 1")
+    members = rows.join(shared.drop("texts"), "key").checkpoint()
     sketches = distinct_texts.join(members.select("node").distinct(), "node", "left_semi").select("node", "sketch").checkpoint()
     components = _components(members, sketches, docs)
 

@@ -113,9 +113,8 @@ def test_thousands_of_near_copies_form_one_class(spark):
     assert {r.class_id for r in found.collect()} == {0}
 
 
-def test_parts_of_a_bucket_meet_in_the_rounds_after_the_first(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BUCKET_PART", 2)
-    monkeypatch.setattr(near_duplicates, "FIRST_TRIES", 1)
+def test_all_parts_of_a_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_SIZE", 2)
     base = prose(12, 200).split()
     # A chain of texts, made up for the test: only neighbours are similar enough.
     chain = [" ".join([*(f"n{k}" for k in range(i * 15)), *base[i * 15 :]]) for i in range(9)]
@@ -123,6 +122,18 @@ def test_parts_of_a_bucket_meet_in_the_rounds_after_the_first(spark, monkeypatch
     assert {r.class_id for r in found.collect()} == {0}
 
 
+def test_similarities_of_a_cell_equal_those_of_multisets(texts):
+    some = [t or "" for t in texts.values()]
+    raw = [t.encode() for t in some]
+    data, bounds = np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum([len(r) for r in raw])])
+    bags = [bag(t) for t in some]
+    rows = np.arange(0, len(some), 2)
+    want = [[sum((bags[a] & b).values()) / max(1, sum((bags[a] | b).values())) for b in bags] for a in rows]
+    found = near_duplicates.similarities(data, bounds, rows, np.arange(len(some)))
+    different = rows[:, None] != np.arange(len(some))
+    assert np.allclose(found[different], np.array(want)[different])
+
+
 def test_signatures_agree_as_often_as_multisets_overlap():
     rng = np.random.default_rng(3)
     hashes = rng.integers(0, 2**63, 300).astype(np.uint64)
