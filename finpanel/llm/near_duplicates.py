@@ -246,9 +246,7 @@ def _links_apart(members: DataFrame, sketches: DataFrame, texts: DataFrame, comp
             near = apart[(sketch[apart] == sketch[row]).mean(axis=1) >= LEAST_AGREEMENT]
             matched[near] = True
             matched[row] |= len(near) > 0
-        return table.select(columns).filter(pa.array(matched)).combine_chunks().to_batches()[0] if matched.any() else nothing
-
-    nothing = pa.RecordBatch.from_pylist([], pa.schema([(c, pa.int64()) for c in columns[:4]] + [(c, pa.bool_()) for c in columns[4:]]))
+        return pa.RecordBatch.from_arrays([table[c].combine_chunks().filter(pa.array(matched)) for c in columns], names=columns)
 
     def similar(table: pa.Table) -> pa.RecordBatch:
         rows, others = (np.flatnonzero(table[c].to_numpy()) for c in ("seeks", "sought"))

@@ -122,6 +122,19 @@ def test_all_parts_of_a_bucket_meet(spark, monkeypatch):
     assert {r.class_id for r in found.collect()} == {0}
 
 
+def test_texts_that_share_buckets_but_are_not_similar_stay_apart(spark):
+    # Pairs made up for the test, from half alike to nearly equal, so that buckets with and without likely matches mix.
+    pairs, want = [], {}
+    for k in range(60):
+        base = prose(1000 + k, 200).split()
+        other = [*(f"p{k}x{i}" for i in range(k)), *base[k:]]
+        pairs += [(2 * k, " ".join(base)), (2 * k + 1, " ".join(other))]
+        a, b = bag(pairs[-2][1]), bag(pairs[-1][1])
+        want |= {2 * k: 2 * k, 2 * k + 1: 2 * k + (sum((a & b).values()) / sum((a | b).values()) < 0.8)}
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(pairs, "doc_id long, text string").coalesce(1))
+    assert {r.doc_id: r.class_id for r in found.collect()} == want
+
+
 def test_similarities_of_a_cell_equal_those_of_multisets(texts):
     some = [t or "" for t in texts.values()]
     raw = [t.encode() for t in some]
