@@ -165,6 +165,20 @@ def test_repeated_lines_match_an_earlier_line(docs, empty, texts):
     assert freed[22] == "" and freed[3] is None and freed[21] == texts[21].split("\n")[0] and freed[20] == texts[20]
 
 
+def test_many_lines_of_one_text_are_removed_in_one_pass(spark):
+    # A long text made up for the test, in which every second line repeats the first.
+    text = "\n".join("menu of the site" if k % 2 == 0 else f"own{k}" for k in range(100_001))
+    docs = spark.createDataFrame([(1, text, "own")], "doc_id long, text string, gone string")
+    row = line_duplicates.without_repeated_lines(docs).first()
+    assert row.text.split("\n") == ["menu of the site", *(f"own{k}" for k in range(1, 100_001, 2))] and row.gone == "own"
+
+
+def test_large_sets_of_wanted_lines_give_the_same_matches(spark, docs, monkeypatch):
+    few = sorted(line_duplicates.repeated_lines(docs).collect())
+    monkeypatch.setattr(line_duplicates, "BROADCAST_VALUES", 0)
+    assert few and sorted(line_duplicates.repeated_lines(docs).collect()) == few
+
+
 def test_benchmark_windows_are_found_wherever_they_occur(spark, docs, empty, texts):
     items = [("a", " ".join(texts[1].split()[20:45])), ("b", "ONE"), ("c", None), ("d", " ".join(texts[30].split()[-10:])), (None, "same same same"), ("b", "")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
