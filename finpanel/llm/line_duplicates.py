@@ -1,18 +1,20 @@
-"""Remove lines that repeat an earlier line of any document, exactly or nearly.
-
-Lines are sets of words, and two match from a Jaccard similarity of SIMILARITY on. Sorting each line's
-words by rarity makes a short prefix enough: matching lines share a word of it. The places of the
-words, the lengths of the lines and bitmaps of each line's words rule out most pairs that share one;
-the rest is verified on the words themselves.
+"""Link lines of all documents that match exactly or nearly, and remove those that repeat an earlier one.
+
+Lines are sets of words, and two match from a Jaccard similarity of SIMILARITY on. Lines of equal words
+form a class, and only the first line of each class is compared. Sorting each line's words by rarity
+makes a short prefix enough: matching lines share a word of it. The places of the words, the lengths of
+the lines and bitmaps of each line's words rule out most pairs that share one. The few lines that are
+left in some pair are compared on all their words, where they meet, so that links are counted and
+never written out.
 """
 
 from __future__ import annotations
 
-import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,22 +25,12 @@ SIMILARITY = 0.8
 LEAST_NEAR = 4  # distinct words from which on a line can match one with other words: 4 of 5 are SIMILARITY
 COUNTERS = 1 << 18  # word counters: words are ranked by the counter that their hash selects
 HASH_BITS = 58  # of a word's hash in its code
-BROADCAST_VALUES = 1 << 20  # most values that are broadcast to pick out rows; more are joined by a shuffle
+BROADCAST_VALUES = 1 << 20  # most line numbers that are broadcast to pick out lines; more are joined by a shuffle
 CELL_LINES = 20_000  # lines that look for others, and lines looked through, in one cell of a word
 PAIRS_AT_ONCE = 1 << 20
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # in lower-case text: all of ASCII but letters and digits
-
-
-def line_words(line: Column) -> Column:
-    """The distinct words of a line: runs of ASCII letters (case ignored), digits and characters beyond ASCII."""
-    lower = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.array_distinct(F.split(lower, BETWEEN_WORDS)), "")
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """`line` (document and number) and `text` of every line."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    return lines.select(F.struct("doc_id", "line_no").alias("line"), "text")
+WORDS_AT_ONCE = 1 << 21
+CELL = ["code", "cell", "n", "place", "doc_id", "line_no", "bits_1", "bits_2", "seeks", "sought"]
+CELL_TYPES = "code long, cell int, n int, place int, doc_id long, line_no int, bits_1 long, bits_2 long, seeks boolean, sought boolean"
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -48,13 +40,6 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _among(rows: DataFrame, value: Column, wanted: DataFrame) -> DataFrame:
-    """The rows whose `value`, a whole number, is in the only column of `wanted`."""
-    wanted = _stored(wanted.toDF("wanted").distinct())
-    few = wanted.count() <= BROADCAST_VALUES
-    return rows.join(F.broadcast(wanted) if few else wanted, value == F.col("wanted"), "left_semi")
-
-
 def _rarity(docs: DataFrame) -> np.ndarray:
     """For each counter, the size class (0 to 63, by logarithm) of the number of words that fall to it."""
 
@@ -83,11 +68,10 @@ def line_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.append(starts, len(data)), text, np.arange(len(text)) - np.searchsorted(text, texts)[text]
 
 
-def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """For every line with a word: its text, and the columns line_no, n, content_1, content_2, bits_1, bits_2 and prefix.
+def line_codes(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every line with a word its text, its number there and its number of distinct words, and all their codes in order.
 
-    A word's code has its rarity class above bits of its hash, so that codes sort by rarity. Every word
-    flips one bit of one bitmap, so two lines differ in at least as many words as bits.
+    A word's code has its rarity class above bits of its hash, so that codes sort by rarity.
     """
     starts, text, number = line_bounds(data, bounds)
     words = plain_words(data, starts)
@@ -98,8 +82,15 @@ def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> tuple
     new = np.ones(len(code), bool)
     new[1:] = (code[1:] != code[:-1]) | (line[1:] != line[:-1])
     n = np.bincount(line[new], minlength=len(text))
-    kept = n > 0
-    code, n, text, number = code[new & kept[line]], n[kept], text[kept], number[kept]
+    return text[n > 0], number[n > 0], n[n > 0], code[new]
+
+
+def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """For every line with a word: its text, and the columns line_no, n, content_1, content_2, bits_1, bits_2 and prefix.
+
+    Every word flips one bit of one bitmap, so two lines differ in at least as many words as bits.
+    """
+    text, number, n, code = line_codes(data, bounds, rarity)
     if not len(n):
         return text, [pa.array([], t) for t in (*[pa.int32()] * 2, *[pa.int64()] * 4, pa.list_(pa.int64()))]
     first = np.cumsum(n) - n
@@ -113,9 +104,8 @@ def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> tuple
     return text, [*numbers, int_lists(prefix.view(np.int64), np.concatenate([[0], np.cumsum(length)]))]
 
 
-def _prefixed_lines(docs: DataFrame) -> DataFrame:
+def _prefixed_lines(docs: DataFrame, rarity: Broadcast[np.ndarray]) -> DataFrame:
     """Lines with a word, and what `line_sets` tells of them."""
-    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
     names = ["doc_id", "line_no", "n", "content_1", "content_2", "bits_1", "bits_2", "prefix"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,12 +117,8 @@ def _prefixed_lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, line_no int, n int, content_1 long, content_2 long, bits_1 long, bits_2 long, prefix array<long>")
 
 
-def _coded(lines: DataFrame) -> DataFrame:
-    return lines.select("doc_id", "line_no", "n", "bits_1", "bits_2", "seeks", F.posexplode("prefix").alias("place", "code"))
-
-
 def _in_cells(coded: DataFrame) -> DataFrame:
-    """coded with `cell`, `seeks` and `sought`: all pairs of a word's lines of which one seeks meet in one cell.
+    """coded with `cell`, `seeks` and `sought`: each pair of a word's lines meets in one cell, the later line seeking the earlier.
 
     The lines of a word lie in one cell. Where they are more than CELL_LINES, they are dealt into parts,
     and each pair of parts has a cell. Words are counted by COUNTERS counters.
@@ -143,23 +129,42 @@ def _in_cells(coded: DataFrame) -> DataFrame:
     dealt = coded.join(F.broadcast(large), counter == F.col("counter"), "left").drop("counter")
     part = F.pmod(F.xxhash64("doc_id", "line_no"), F.col("parts")).cast("int")
     every = F.sequence(F.lit(0), F.col("parts") - 1)
-    seeking = F.transform(every, lambda k: F.struct((part * F.col("parts") + k).alias("cell"), F.col("seeks").alias("seeks"), F.lit(False).alias("sought")))
+    seeking = F.transform(every, lambda k: F.struct((part * F.col("parts") + k).alias("cell"), F.lit(True).alias("seeks"), F.lit(False).alias("sought")))
     found = F.transform(every, lambda k: F.struct((k * F.col("parts") + part).alias("cell"), F.lit(False).alias("seeks"), F.lit(True).alias("sought")))
-    cells = F.when(F.col("seeks"), F.concat(seeking, found)).otherwise(found)
-    columns = [c for c in coded.columns if c != "seeks"]
-    whole = dealt.where("parts IS NULL").select(*columns, F.lit(0).alias("cell"), "seeks", F.lit(True).alias("sought"))
-    return whole.union(dealt.where("parts IS NOT NULL").select(*columns, F.inline(cells)))
+    whole = dealt.where("parts IS NULL").select(*coded.columns, F.lit(0).alias("cell"), F.lit(True).alias("seeks"), F.lit(True).alias("sought"))
+    return whole.union(dealt.where("parts IS NOT NULL").select(*coded.columns, F.inline(F.concat(seeking, found)))).select(*CELL)
+
+
+def _by_cell(rows: DataFrame, work: Callable[[pa.Table], pa.RecordBatch | pa.Table], schema: str) -> DataFrame:
+    """What `work` returns for tables of whole cells, whose rows are sorted by cell and n."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            code, cell = batch["code"].to_numpy(), batch["cell"].to_numpy()
+            last = int(np.flatnonzero((code != code[-1]) | (cell != cell[-1]))[-1] + 1) if (code[0], cell[0]) != (code[-1], cell[-1]) else 0
+            # All before the batch's last cell is complete, unless the batch lies within one cell.
+            if last or waiting and (waiting[-1]["code"][-1].as_py(), waiting[-1]["cell"][-1].as_py()) != (code[0], cell[0]):
+                yield from work(pa.Table.from_batches([*waiting, batch.slice(0, last)])).to_batches()
+                waiting = []
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield from work(pa.Table.from_batches(waiting)).to_batches()
 
+    return rows.repartition("code", "cell").sortWithinPartitions("code", "cell", "n").mapInArrow(run, schema)
 
-def _fitting(c: dict[str, np.ndarray], cell: np.ndarray, best: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Later line, earlier line and number of differing bits of the pairs that may match; rows are sorted by cell and n.
 
-    The fourth value tells that the later line has other partners in its cell that are left out.
+def _fitting(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of the later and the earlier line of the pairs in a cell that may match; rows are sorted by cell and n.
 
     A match needs a number of shared words, which follows from both lengths. It must be left from the
     place of the first shared word on, and bounds the words, and so the bits, in which the lines differ.
-    With `best`, each later line of a block comes with its likeliest partner only.
     """
+    c = {name: table[name].to_numpy() for name in CELL}
+    c |= {name: c[name].view(np.uint64) for name in ("bits_1", "bits_2")}  # the sign bit counts too
+    cell = np.concatenate([[0], np.cumsum((np.diff(c["code"]) != 0) | (np.diff(c["cell"]) != 0))])
     n, place = c["n"].astype(np.int64), c["place"].astype(np.int64)
     seeking, sought = np.flatnonzero(c["seeks"]), np.flatnonzero(c["sought"])
     at = (cell << 32) + n
@@ -181,91 +186,104 @@ def _fitting(c: dict[str, np.ndarray], cell: np.ndarray, best: bool) -> Iterator
         needed = np.ceil(SIMILARITY / (1 + SIMILARITY) * (n[a] + n[b]) - 1e-9).astype(np.int64)
         fits = (differ <= n[a] + n[b] - 2 * needed) & (n[a] - place[a] >= needed) & (n[b] - place[b] >= needed)
         fits &= (c["doc_id"][a] < c["doc_id"][b]) | (c["doc_id"][a] == c["doc_id"][b]) & (c["line_no"][a] < c["line_no"][b])
-        a, b, differ = a[fits], b[fits], differ[fits]
-        more = np.zeros(len(b), bool)
-        if best and len(b):
-            order = np.lexsort((c["line_no"][a], c["doc_id"][a], differ, b))
-            new = np.flatnonzero(np.concatenate([[True], np.diff(b[order]) > 0]))
-            more = np.diff(np.append(new, len(order))) > 1
-            order = order[new]
-            a, b, differ = a[order], b[order], differ[order]
-        yield b, a, differ, more
+        yield b[fits], a[fits]
         row = end
 
 
-def _candidates(coded: DataFrame, best: bool) -> DataFrame:
-    """`later`, `earlier`, `differ` and `more` (see `_fitting`) of pairs of lines that may match and whose later line seeks, by shared word."""
-    names = ["code", "cell", "n", "place", "doc_id", "line_no", "bits_1", "bits_2", "seeks", "sought"]
+def _with_partners(table: pa.Table) -> pa.Table:
+    """The rows that may match another one of their cell."""
+    kept = np.zeros(table.num_rows, bool)
+    for later, earlier in _fitting(table):
+        kept[later] = kept[earlier] = True
+    return table.filter(pa.array(kept))
+
+
+def _link_counts(table: pa.Table) -> pa.RecordBatch:
+    """For every row its line and how many lines, and how many earlier ones, match it by `codes`.
 
-    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        c = {name: table[name].to_numpy() for name in names}
-        c |= {name: c[name].view(np.uint64) for name in ("bits_1", "bits_2")}  # the sign bit counts too
-        new = (np.diff(c["code"]) != 0) | (np.diff(c["cell"]) != 0)
-        for b, a, differ, more in _fitting(c, np.concatenate([[0], np.cumsum(new)]), best):
-            ends = [c["doc_id"][b], c["line_no"][b], c["doc_id"][a], c["line_no"][a], differ, more]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in ends], names=["doc_b", "line_b", "doc_a", "line_a", "differ", "more"])
+    Lines that share several words meet in several cells. A link counts in that of the first word they share.
+    """
+    n, place = table["n"].to_numpy().astype(np.int64), table["place"].to_numpy().astype(np.int64)
+    distinct, word = np.unique(np.concatenate([c.flatten().to_numpy() for c in table["codes"].chunks]), return_inverse=True)
+    first, held = np.cumsum(n) - n, np.repeat(np.arange(len(n)) * len(distinct), n)
+    # Codes sort as unsigned numbers within a line, the numbers of distinct words as signed ones.
+    held = np.sort(held + word)
+
+    def shared(a: np.ndarray, b: np.ndarray, of: np.ndarray) -> np.ndarray:
+        """How many of the first `of` words of each line a line b has too."""
+        end = np.cumsum(of)
+        sought = np.repeat(b * len(distinct), of) + word[np.arange(of.sum()) + np.repeat(first[a] - (end - of), of)]
+        found = np.concatenate([[0], np.cumsum(held[np.minimum(np.searchsorted(held, sought), len(held) - 1)] == sought)])
+        return found[end] - found[end - of]
+
+    links, before = np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
+    for later, earlier in _fitting(table):
+        words = np.cumsum(n[earlier])
+        cuts = np.searchsorted(words, np.arange(WORDS_AT_ONCE, words[-1], WORDS_AT_ONCE)) if len(words) else []
+        for b, a in zip(np.split(later, cuts), np.split(earlier, cuts)):
+            new = shared(a, b, place[a]) == 0
+            a, b = a[new], b[new]
+            both = shared(a, b, n[a])
+            match = both >= SIMILARITY * (n[a] + n[b] - both) - 1e-9
+            before += np.bincount(b[match], minlength=len(n))
+            links += np.bincount(a[match], minlength=len(n))
+    found = pa.table([table["doc_id"], table["line_no"], pa.array(links + before), pa.array(before)], names=["doc_id", "line_no", "links", "before"])
+    return found.filter(pa.array(links + before > 0))
+
+
+def _codes_of(docs: DataFrame, lines: DataFrame, rarity: Broadcast[np.ndarray]) -> DataFrame:
+    """`doc_id`, `line_no` and the `codes` of all words of the given lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            code, cell = batch["code"].to_numpy(), batch["cell"].to_numpy()
-            last = int(np.flatnonzero((code != code[-1]) | (cell != cell[-1]))[-1] + 1) if (code[0], cell[0]) != (code[-1], cell[-1]) else 0
-            # All before the batch's last cell is complete, unless the batch lies within one cell.
-            if last or waiting and (waiting[-1]["code"][-1].as_py(), waiting[-1]["cell"][-1].as_py()) != (code[0], cell[0]):
-                yield from pairs(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
-                waiting = []
-            waiting.append(batch.slice(last))
-        if waiting:
-            yield from pairs(pa.Table.from_batches(waiting))
+            for rows, data, bounds in slices(batch, "text"):
+                text, _, n, code = line_codes(data, bounds, rarity.value)
+                rows = rows.take(pa.array(text))
+                codes = int_lists(code.view(np.int64), np.concatenate([[0], np.cumsum(n)]))
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["line_no"], codes], names=["doc_id", "line_no", "codes"])
+
+    wanted = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+    few = lines.count() <= BROADCAST_VALUES
+    # The array of one text binds its lines to a name, so that they are split once.
+    picked = F.transform(F.array(F.split("text", "\n")), lambda text: F.transform(
+        "numbers", lambda k: F.struct(k.alias("line_no"), F.get(text, k).alias("text"))))[0]
+    texts = docs.join(F.broadcast(wanted) if few else wanted, "doc_id").select("doc_id", F.inline(picked))
+    return texts.mapInArrow(run, "doc_id long, line_no int, codes array<long>").dropDuplicates(["doc_id", "line_no"])
 
-    rows = _in_cells(coded).select(*names).repartition("code", "cell").sortWithinPartitions("code", "cell", "n")
-    found = rows.mapInArrow(run, "doc_b long, line_b int, doc_a long, line_a int, differ long, more boolean")
-    later, earlier = (F.struct(F.col(f"doc_{x}").alias("doc_id"), F.col(f"line_{x}").alias("line_no")) for x in "ba")
-    return found.select(later.alias("later"), earlier.alias("earlier"), "differ", "more")
 
+def linked_lines(docs: DataFrame) -> DataFrame:
+    """Every line with a word, its class and the number of links to lines of other words.
 
-def _matching(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """`later` of the pairs whose lines match."""
-    ends = pairs.select(F.explode(F.array("later", "earlier")).alias("line")).distinct()
-    texts = _among(_lines(docs), F.xxhash64("line"), ends.select(F.xxhash64("line"))).join(ends, "line", "left_semi").dropDuplicates(["line"])
-    words = texts.select("line", line_words(F.col("text")).alias("words"))
-    both = pairs.join(words.toDF("later", "a"), "later").join(words.toDF("earlier", "b"), "earlier")
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.where(shared >= SIMILARITY * (F.size("a") + F.size("b") - shared) - 1e-9).select("later").distinct()
+    `doc_id` and `line_no` (from 0) name the line, `class_doc_id` and `class_line_no` the first line of the
+    same words. `n_links` is the number of other classes that match, and `repeated` tells whether any
+    earlier line matches, of its own class or another. Earlier is a smaller doc_id, or a smaller
+    line_no in the same document. Null and empty texts have no lines; rows without an id take no part; rows
+    with equal ids count as one document.
+    """
+    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
+    lines = _stored(_prefixed_lines(docs, rarity))
+    content, line = ["content_1", "content_2", "n"], ["doc_id", "line_no"]
+    first = _stored(lines.groupBy(*content).agg(F.min(F.struct(*line, "bits_1", "bits_2", "prefix")).alias("first")).select(*content, "first.*"))
 
+    coded = first.where(F.col("n") >= LEAST_NEAR).select(*line, "n", "bits_1", "bits_2", F.posexplode("prefix").alias("place", "code"))
+    near = _stored(_by_cell(_in_cells(coded), _with_partners, CELL_TYPES))
+    codes = _codes_of(docs, _stored(near.select(*line).distinct()), rarity)
+    counts = _by_cell(near.join(codes, line), _link_counts, "doc_id long, line_no int, links long, before long")
+    counts = _stored(counts.groupBy(*line).agg(F.sum("links").alias("links"), F.sum("before").alias("before")))
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `line_no` (from 0) of every line that matches an earlier one.
+    classes = first.select(*content, *line).join(counts, line, "left").select(
+        *content, F.col("doc_id").alias("class_doc_id"), F.col("line_no").alias("class_line_no"),
+        F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce(F.col("before") > 0, F.lit(False)).alias("near"))
+    is_first = (F.col("doc_id") == F.col("class_doc_id")) & (F.col("line_no") == F.col("class_line_no"))
+    out = [*line, "class_doc_id", "class_line_no", "n_links", "repeated"]
+    # Distinct by content too: the join has dealt the lines by it, so they need not be dealt again.
+    return lines.select(*content, *line).join(classes, content).withColumn("repeated", F.col("near") | ~is_first).select(*content, *out).distinct().select(*out)
 
-    Earlier is a smaller doc_id, or a smaller line_no in the same document. Lines without
-    a word never match. Null and empty texts have no others; rows without an id take no part; rows with
-    equal ids count as one document.
 
-    Each line is verified against its likeliest candidate first, which settles most, then those of the
-    rest that have other candidates against all of them.
-    """
-    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    lines = _stored(_prefixed_lines(docs))
-    line = F.struct("doc_id", "line_no")
-    same = [F.min_by(c, line).alias(c) for c in ("bits_1", "bits_2", "prefix")]
-    first = lines.groupBy("content_1", "content_2", "n").agg(F.min(line).alias("line"), *same)
-    first = _stored(first.select("n", "line.*", "bits_1", "bits_2", "prefix"))
-    again = lines.select("doc_id", "line_no").join(first.select("doc_id", "line_no"), ["doc_id", "line_no"], "left_anti")
-
-    likeliest = F.min(F.struct("differ", "earlier"))["earlier"]
-    first = first.where(F.col("n") >= LEAST_NEAR)
-    coded = _coded(first.withColumn("seeks", F.lit(True)))
-    several = F.max("more") | (F.min("earlier") != F.max("earlier"))
-    best = _stored(_candidates(coded, best=True).groupBy("later").agg(likeliest.alias("earlier"), several.alias("several")))
-    matched = _stored(_matching(docs, best))
-    open_lines = _stored(best.where("several").join(matched, "later", "left_anti").select("later.*"))
-    seeking = first.join(open_lines.withColumn("seeks", F.lit(True)), ["doc_id", "line_no"], "left").withColumn("seeks", F.col("seeks").isNotNull())
-    wanted = seeking.where("seeks").select(F.explode("prefix").alias("code"))
-    others = _candidates(_among(_coded(seeking), F.col("code"), wanted), best=False).select("later", "earlier").distinct()
-    near = matched.union(_matching(docs, _stored(others)))
-    return again.union(near.select("later.*")).distinct()
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `line_no` of every line that matches an earlier one (see `linked_lines`)."""
+    return linked_lines(docs).where("repeated").select("doc_id", "line_no").distinct()
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -292,6 +310,6 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     return out.select(*[f"`{c}`" for c in docs.columns])
 
 
-def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the folder's documents that repeats an earlier one."""
-    return repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"))
+def document_linked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the folder's documents with its class and number of links."""
+    return linked_lines(spark.read.parquet(f"{folder}/documents.parquet"))

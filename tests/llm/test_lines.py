@@ -13,3 +13,27 @@ def test_words_of_many_lines_are_dealt_into_cells(spark, monkeypatch):
     sets = [set(line.split()) for line in lines]
     want = {k for k, a in enumerate(sets) if any(len(a & b) >= 0.8 * len(a | b) for b in sets[:k])}
     assert {r.doc_id for r in line_duplicates.repeated_lines(docs).collect()} == want
+
+
+def test_every_link_between_different_lines_is_counted(spark, monkeypatch):
+    draw = random.Random(6)
+    # Lines made up for the test: near copies of three lines, exact copies in other orders, and short lines.
+    bases = [[f"w{k}x{i}" for i in range(size)] for k, size in enumerate((5, 12, 40))]
+    lines = []
+    for k in range(150):
+        words = list(bases[k % 3])
+        for _ in range(draw.randrange(len(words) // 5 + 2)):
+            words[draw.randrange(len(words))] = f"own{draw.randrange(30)}"
+        lines.append(" ".join(draw.sample(words, len(words))))
+    lines += ["menu", "Menu!", "home menu", "...", ""]
+    docs = spark.createDataFrame([(k, "\n".join(lines[5 * k : 5 * k + 5])) for k in range(31)], "doc_id long, text string")
+    sets = [frozenset(line.lower().replace("!", "").replace(".", "").split()) for line in lines]
+    classes = {s: sets.index(s) for s in sets if s}
+    links = {a: sum(a != b and len(a & b) >= 0.8 * len(a | b) for b in classes) for a in classes}
+    repeated = [any(len(a & b) >= 0.8 * len(a | b) for b in sets[:k]) for k, a in enumerate(sets) if a]
+    want = [(*divmod(k, 5), *divmod(classes[a], 5), links[a]) for k, a in enumerate(sets) if a]
+    assert sum(links.values()) > 200
+    for cell_lines in (line_duplicates.CELL_LINES, 10):
+        monkeypatch.setattr(line_duplicates, "CELL_LINES", cell_lines)
+        found = sorted(tuple(r) for r in line_duplicates.linked_lines(docs).collect())
+        assert [r[:5] for r in found] == want and [r[5] for r in found] == repeated
