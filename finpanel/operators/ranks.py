@@ -48,3 +48,33 @@ def ranked_values(values: DataFrame, keys: list[str], value: str, count: str) ->
 def equal_share(classes: int) -> Column:
     """Class from 1 to `classes` of a ranked value: 1 + floor(classes * smaller / total); equal values share one."""
     return (F.floor(F.lit(classes) * F.col("smaller") / F.col("total")) + 1).cast("int")
+
+
+def class_bounds(rows: DataFrame, keys: list[str], value: str, classes: int) -> DataFrame:
+    """Per group of `keys` (never NULL) the columns `bound_1` to `bound_{classes - 1}` between equal shares of its values.
+
+    A value has the class 1 plus the number of bounds below it, as `equal_share` gives it. `rows` are read
+    twice. Values are first counted in bands, in every scan task; only those in a band that holds
+    a bound are ranked. Bounds and their bands are few, so they are broadcast.
+    """
+    # Grows with the value; 32 bands lie between a value and its double.
+    size = F.rint(32 * F.log2(F.abs(value))) + 40_000
+    banded = rows.where(F.col(value).isNotNull()).select(*keys, value, F.coalesce(F.signum(value) * size, F.lit(0.0)).alias("_band"))
+    group = Window.partitionBy(*keys)
+    lower = F.sum("_held").over(group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1))
+    bands = banded.groupBy(*keys, "_band").agg(F.count(F.lit(1)).alias("_held")).select(
+        "*", F.coalesce(lower, F.lit(0)).alias("_lower"), F.sum("_held").over(group).alias("_all"))
+
+    def lies(k: int, first: Column, count: Column) -> Column:
+        """Whether the k-th bound, the last value of the first k shares, is among `count` values from place `first` on."""
+        place = F.ceil(k * F.col("_all") / classes) - 1
+        return (first <= place) & (place < first + count)
+
+    inner = range(1, classes)
+    holds = reduce(lambda a, b: a | b, [lies(k, F.col("_lower"), F.col("_held")) for k in inner])
+    wanted = F.broadcast(bands.where(holds).drop("_held").checkpoint())
+    band = [*keys, "_band"]
+    counted = banded.join(wanted.select(*band), band).groupBy(*band, value).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.col("_lower") + F.col("smaller")
+    return ranked_values(counted, band, value, "_n").join(wanted, band).groupBy(*keys).agg(
+        *[F.max(F.when(lies(k, first, F.col("_n")), F.col(value))).alias(f"bound_{k}") for k in inner])

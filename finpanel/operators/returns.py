@@ -16,7 +16,7 @@ from finpanel.constants import RATIO_NAMES
 from finpanel.functions.arithmetic import nan_to_null
 from finpanel.operators.aggregation import to_long
 from finpanel.operators.monthly import with_month_before
-from finpanel.operators.ranks import equal_share, ranked_values
+from finpanel.operators.ranks import class_bounds, ranked_values
 from finpanel.operators.regression import moments, solved
 
 FACTORS = ["mkt", "smb", "hml"]
@@ -86,35 +86,40 @@ def size_value_factors(monthly: DataFrame) -> DataFrame:
     return means.select("month", "mkt", smb.alias("smb"), hml.alias("hml"), "n_stocks")
 
 
+def next_month_returns(monthly: DataFrame, ratios: list[str] | None = None) -> DataFrame:
+    """Per stock and `month` its `ret`, and of the month before its `weight` and the ratios, as `by_` and their names."""
+    stocks = Window.partitionBy("permno").orderBy("month")
+    to = F.last_day(F.add_months("month", 1))
+    return monthly.withColumn("_next", F.lead(F.struct("month", "ret")).over(stocks)).select(
+        to.alias("month"), F.when(F.col("_next.month") == to, F.col("_next.ret")).alias("ret"),
+        F.abs("mcap").alias("weight"), *[F.col(r).alias(f"by_{r}") for r in ratios or RATIO_NAMES])
+
+
 def ratio_portfolios(monthly: DataFrame, ratios: list[str] | None = None, portfolios: int = 5) -> DataFrame:
-    """Next month's returns of portfolios sorted on each ratio, every month.
+    """Next month's returns of portfolios sorted on each ratio, every month (see `sorted_portfolios`)."""
+    return sorted_portfolios(next_month_returns(monthly, ratios), portfolios)
+
+
+def sorted_portfolios(rows: DataFrame, portfolios: int = 5) -> DataFrame:
+    """Returns of portfolios sorted on each ratio, every month, from `next_month_returns`: pass saved ones.
 
     Stocks are sorted by their ratio of the month before, whether or not they
     then have a return; equal values share a portfolio, and infinite ones count.
     A row needs at least one return.  `ew_ret` is the plain mean, `vw_ret` the mean
     weighted by the market value of the month before.
     """
-    ratios = RATIO_NAMES if ratios is None else ratios
-    stocks = Window.partitionBy("permno").orderBy("month")
-    to = F.last_day(F.add_months("month", 1))
-    rows = monthly.withColumn("_next", F.lead(F.struct("month", "ret")).over(stocks)).select(
-        to.alias("month"), F.when(F.col("_next.month") == to, F.col("_next.ret")).alias("ret"),
-        F.abs("mcap").alias("weight"), *[F.col(r).alias(f"by_{r}") for r in ratios])
-    long = rows.unpivot(["month", "ret", "weight"], [f"by_{r}" for r in ratios], "ratio", "value")
+    by = [c for c in rows.columns if c.startswith("by_")]
+    long = rows.unpivot(["month", "ret", "weight"], by, "ratio", "value").where("value IS NOT NULL")
+    group = ["month", "ratio"]
+    bounds = class_bounds(long.select(*group, "value"), group, "value", portfolios)  # one row a month and ratio
+    portfolio = sum(((F.col("value") > F.col(f"bound_{k}")).cast("int") for k in range(1, portfolios)), F.lit(1))
     weighs = F.col("ret").isNotNull() & (F.col("weight") > 0)
-    # Stocks of equal values share a portfolio, so their returns can be summed before values are ranked.
-    by_value = long.where("value IS NOT NULL").groupBy("month", "ratio", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.count("ret").alias("n_stocks"), F.sum("ret").alias("ret"),
-        F.sum(F.when(weighs, F.col("ret") * F.col("weight"))).alias("weighted"),
-        F.sum(F.when(weighs, F.col("weight"))).alias("weight"))
-    ranked = ranked_values(by_value, ["month", "ratio"], "value", "n")
-    grouped = ranked.groupBy("month", "ratio", equal_share(portfolios).alias("portfolio")).agg(
-        F.sum("n_stocks").alias("n_stocks"), F.sum("ret").alias("ret"),
-        F.sum("weighted").alias("weighted"), F.sum("weight").alias("weight"))
+    grouped = long.join(F.broadcast(bounds), group).groupBy(*group, portfolio.alias("portfolio")).agg(
+        F.count("ret").alias("n_stocks"), F.avg("ret").alias("ew_ret"),
+        _weighted_mean(F.col("ret"), F.col("weight"), weighs).alias("vw_ret"))
     return grouped.where("n_stocks > 0").select(
         "month", F.substring("ratio", 4, 100).alias("ratio"), "portfolio", "n_stocks",
-        nan_to_null(F.col("ret") / F.col("n_stocks")).alias("ew_ret"),
-        nan_to_null(F.try_divide("weighted", "weight")).alias("vw_ret"))
+        nan_to_null(F.col("ew_ret")).alias("ew_ret"), "vw_ret")
 
 
 def industry_cost_of_equity(monthly: DataFrame, factors: DataFrame) -> DataFrame:

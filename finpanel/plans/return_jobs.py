@@ -34,8 +34,9 @@ def size_value_factors(spark: SparkSession, folder: str) -> DataFrame:
 
 def ratio_portfolio_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Returns of five portfolios sorted on each ratio, month by month."""
-    monthly = saved_monthly(spark, "ratio_portfolio_returns", folder)
-    return returns.ratio_portfolios(monthly).orderBy("month", "ratio", "portfolio")
+    monthly = panel_build.monthly_ratio_panel(spark, folder, BEG, END)
+    rows = store.stored(returns.next_month_returns(monthly), "ratio_portfolio_returns")
+    return returns.sorted_portfolios(rows).orderBy("month", "ratio", "portfolio")
 
 
 def industry_cost_of_equity(spark: SparkSession, folder: str) -> DataFrame:

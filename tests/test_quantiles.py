@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import bisect
 import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from finpanel.operators import ranks
 from finpanel.operators.quantiles import exact_quantiles
 from finpanel.operators.ranks import ranked_values
 
@@ -98,3 +100,24 @@ def test_ranks_count_smaller_rows(spark, partition_bytes):
     places = {key: {v: k for k, v in reversed(list(enumerate(sorted(vs))))} for key, vs in groups.items()}
     for r in ranked:
         assert (r.smaller, r.total) == (places[r.g, r.h][r.v], len(groups[r.g, r.h]))
+
+
+def test_bounds_part_equal_shares_and_few_values_are_ranked(spark, monkeypatch):
+    draw = random.Random(3)
+    # Values made up for the test: many different ones, few equal ones, and a single one.
+    rows = [("many", draw.choice([-1, 1]) * draw.lognormvariate(0, 1)) for _ in range(5000)]
+    rows += [("few", draw.choice([0.0, -0.0, 1.0, -INF, INF, 5e-324, None])) for _ in range(200)] + [("one", 7.0), ("none", None)]
+    ranked = []
+
+    def counting(values, *args):
+        ranked.append(values.count())
+        return ranked_values(values, *args)
+
+    monkeypatch.setattr(ranks, "ranked_values", counting)
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE").repartition(5)
+    bounds = {r.g: r[1:] for r in ranks.class_bounds(df, ["g"], "v", 5).collect()}
+    groups = {g: sorted(v for h, v in rows if h == g and v is not None) for g in ("many", "few", "one")}
+    assert bounds.keys() == groups.keys() and sum(ranked) < 500
+    for g, values in groups.items():
+        for v in values:
+            assert 1 + sum(v > b for b in bounds[g]) == 1 + 5 * bisect.bisect_left(values, v) // len(values)
