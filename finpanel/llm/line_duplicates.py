@@ -29,8 +29,8 @@ BROADCAST_VALUES = 1 << 20  # most line numbers that are broadcast to pick out l
 CELL_LINES = 20_000  # lines that look for others, and lines looked through, in one cell of a word
 PAIRS_AT_ONCE = 1 << 20
 WORDS_AT_ONCE = 1 << 21
-CELL = ["code", "cell", "n", "place", "doc_id", "line_no", "bits_1", "bits_2", "seeks", "sought"]
-CELL_TYPES = "code long, cell int, n int, place int, doc_id long, line_no int, bits_1 long, bits_2 long, seeks boolean, sought boolean"
+CELL = ["cell", "n", "place", "doc_id", "line_no", "bits_1", "bits_2", "seeks", "sought"]
+CELL_TYPES = "cell long, n int, place int, doc_id long, line_no int, bits_1 long, bits_2 long, seeks boolean, sought boolean"
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -68,6 +68,20 @@ def line_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.append(starts, len(data)), text, np.arange(len(text)) - np.searchsorted(text, texts)[text]
 
 
+def code_order(line: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Order of the words by line, then code.
+
+    One number with the line above the first bits of the code sorts much faster than two do. Where it
+    can't tell a line's codes apart, both are sorted by.
+    """
+    bits = np.uint64(max(1, int(line.max(initial=0)).bit_length()))
+    order = np.argsort(line.astype(np.uint64) << (np.uint64(64) - bits) | code >> bits)
+    first, then = order[:-1], order[1:]
+    if ((line[first] == line[then]) & (code[first] > code[then])).any():
+        return np.lexsort((code, line))
+    return order
+
+
 def line_codes(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For every line with a word its text, its number there and its number of distinct words, and all their codes in order.
 
@@ -77,7 +91,7 @@ def line_codes(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> tupl
     words = plain_words(data, starts)
     rank = rarity[(words.hash % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
     code, line = rank << np.uint64(HASH_BITS) | words.hash >> np.uint64(64 - HASH_BITS), words.text
-    order = np.lexsort((code, line))
+    order = code_order(line, code)
     code, line = code[order], line[order]
     new = np.ones(len(code), bool)
     new[1:] = (code[1:] != code[:-1]) | (line[1:] != line[:-1])
@@ -121,7 +135,8 @@ def _in_cells(coded: DataFrame) -> DataFrame:
     """coded with `cell`, `seeks` and `sought`: each pair of a word's lines meets in one cell, the later line seeking the earlier.
 
     The lines of a word lie in one cell. Where they are more than CELL_LINES, they are dealt into parts,
-    and each pair of parts has a cell. Words are counted by COUNTERS counters.
+    and each pair of parts has a cell. Words are counted by COUNTERS counters. `cell` is a hash of the word
+    and the pair of parts: one number sorts faster than two columns.
     """
     counter = F.pmod(F.xxhash64("code"), F.lit(COUNTERS))
     large = coded.groupBy(counter.alias("counter")).count().where(F.col("count") > CELL_LINES)
@@ -132,42 +147,44 @@ def _in_cells(coded: DataFrame) -> DataFrame:
     seeking = F.transform(every, lambda k: F.struct((part * F.col("parts") + k).alias("cell"), F.lit(True).alias("seeks"), F.lit(False).alias("sought")))
     found = F.transform(every, lambda k: F.struct((k * F.col("parts") + part).alias("cell"), F.lit(False).alias("seeks"), F.lit(True).alias("sought")))
     whole = dealt.where("parts IS NULL").select(*coded.columns, F.lit(0).alias("cell"), F.lit(True).alias("seeks"), F.lit(True).alias("sought"))
-    return whole.union(dealt.where("parts IS NOT NULL").select(*coded.columns, F.inline(F.concat(seeking, found)))).select(*CELL)
+    cells = whole.union(dealt.where("parts IS NOT NULL").select(*coded.columns, F.inline(F.concat(seeking, found))))
+    return cells.withColumn("cell", F.xxhash64("code", "cell")).select(*CELL)
 
 
 def _by_cell(rows: DataFrame, work: Callable[[pa.Table], pa.RecordBatch | pa.Table], schema: str) -> DataFrame:
-    """What `work` returns for tables of whole cells, whose rows are sorted by cell and n."""
+    """What `work` returns for tables of whole cells, whose rows are sorted by cell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
-            code, cell = batch["code"].to_numpy(), batch["cell"].to_numpy()
-            last = int(np.flatnonzero((code != code[-1]) | (cell != cell[-1]))[-1] + 1) if (code[0], cell[0]) != (code[-1], cell[-1]) else 0
+            cell = batch["cell"].to_numpy()
+            last = int(np.searchsorted(cell, cell[-1]))
             # All before the batch's last cell is complete, unless the batch lies within one cell.
-            if last or waiting and (waiting[-1]["code"][-1].as_py(), waiting[-1]["cell"][-1].as_py()) != (code[0], cell[0]):
+            if last or waiting and waiting[-1]["cell"][-1].as_py() != cell[0]:
                 yield from work(pa.Table.from_batches([*waiting, batch.slice(0, last)])).to_batches()
                 waiting = []
             waiting.append(batch.slice(last))
         if waiting:
             yield from work(pa.Table.from_batches(waiting)).to_batches()
 
-    return rows.repartition("code", "cell").sortWithinPartitions("code", "cell", "n").mapInArrow(run, schema)
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, schema)
 
 
 def _fitting(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of the later and the earlier line of the pairs in a cell that may match; rows are sorted by cell and n.
+    """Rows of the later and the earlier line of the pairs in a cell that may match; rows are sorted by cell.
 
     A match needs a number of shared words, which follows from both lengths. It must be left from the
     place of the first shared word on, and bounds the words, and so the bits, in which the lines differ.
     """
     c = {name: table[name].to_numpy() for name in CELL}
     c |= {name: c[name].view(np.uint64) for name in ("bits_1", "bits_2")}  # the sign bit counts too
-    cell = np.concatenate([[0], np.cumsum((np.diff(c["code"]) != 0) | (np.diff(c["cell"]) != 0))])
+    cell = np.concatenate([[0], np.cumsum(c["cell"][1:] != c["cell"][:-1])])
     n, place = c["n"].astype(np.int64), c["place"].astype(np.int64)
     seeking, sought = np.flatnonzero(c["seeks"]), np.flatnonzero(c["sought"])
     at = (cell << 32) + n
+    sought = sought[np.argsort(at[sought])]
     low = np.searchsorted(at[sought], (cell[seeking] << 32) + np.ceil(SIMILARITY * n[seeking] - 1e-9).astype(np.int64))
     high = np.searchsorted(at[sought], (cell[seeking] << 32) + np.floor(n[seeking] / SIMILARITY + 1e-9).astype(np.int64), side="right")
     bits_1, bits_2 = c["bits_1"][sought], c["bits_2"][sought]

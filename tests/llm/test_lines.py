@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from finpanel.llm import line_duplicates
 
 
@@ -15,6 +17,25 @@ def test_words_of_many_lines_are_dealt_into_cells(spark, monkeypatch):
     assert {r.doc_id for r in line_duplicates.repeated_lines(docs).collect()} == want
 
 
+def test_each_pair_of_lines_meets_in_one_cell_of_a_word(spark, monkeypatch):
+    monkeypatch.setattr(line_duplicates, "CELL_LINES", 10)
+    lines = [(code, k, 0, 5, 0, 0, 0) for code, size in ((7, 35), (8, 6), (9, 3)) for k in range(100 * code, 100 * code + size)]
+    coded = spark.createDataFrame(lines, "code long, doc_id long, line_no int, n int, place int, bits_1 long, bits_2 long")
+    rows = line_duplicates._in_cells(coded).collect()
+    met = sorted((b.doc_id, a.doc_id) for b in rows if b.seeks for a in rows if a.sought and a.cell == b.cell)
+    assert met == sorted((b[1], a[1]) for b in lines for a in lines if a[0] == b[0])
+
+
+def test_words_are_ordered_by_line_and_code():
+    rng = np.random.default_rng(4)
+    line = np.sort(rng.integers(0, 300, 5000))
+    # The second codes differ in their last bits only.
+    for code in (rng.integers(0, 1 << 64, 5000, np.uint64), rng.integers(0, 50, 5000).astype(np.uint64)):
+        order = line_duplicates.code_order(line, code)
+        assert list(zip(line[order], code[order])) == sorted(zip(line, code))
+    assert len(line_duplicates.code_order(line[:0], code[:0])) == 0
+
+
 def test_every_link_between_different_lines_is_counted(spark, monkeypatch):
     draw = random.Random(6)
     # Lines made up for the test: near copies of three lines, exact copies in other orders, and short lines.
